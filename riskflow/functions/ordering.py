@@ -46,11 +46,16 @@ def _bucket_expr(key: Column, cuts: list[Column]) -> Column:
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "position",
-                running: dict[str, Column] | None = None,
+                running: dict[str, Column] | None = None, partition_by: list[str] | None = None,
                 rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
-    """Add a 1-based global position in ascending ``order_cols`` order, and optionally
-    running sums (inclusive) of the given numeric expressions in that order."""
+    """Add a 1-based position in ascending ``order_cols`` order, and optionally running sums
+    (inclusive) of the given numeric expressions in that order.
+
+    ``partition_by`` names low-cardinality groups (a label, a split) that are ranked
+    separately; the buckets still split each group, so no group lands in one task.
+    """
     running = running or {}
+    part = list(partition_by or [])
     schema = {f.name: f.dataType for f in df.schema.fields}
     keyed = df.withColumns({f"__run_{k}": v for k, v in running.items()})
     n = keyed.count()
@@ -68,23 +73,34 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "position"
         bucket = F.lit(0)
     keyed = keyed.withColumn("__bucket", bucket.cast("int"))
     run_names = [f"__run_{k}" for k in running]
-    totals = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"),
-                                           *[F.sum(c).alias(c) for c in run_names]).collect()
-    totals = sorted(totals, key=lambda r: r["__bucket"])
-    ids = [r["__bucket"] for r in totals]
-    offsets = [0, *accumulate(r["__n"] for r in totals)][:-1]
-    run_offsets = {c: [0, *accumulate((r[c] or 0) for r in totals)][:-1] for c in run_names}
-    rows = [(b, o, *[run_offsets[c][i] for c in run_names]) for i, (b, o) in enumerate(zip(ids, offsets))]
+    w = Window.partitionBy(*part, "__bucket").orderBy(*order_cols)
+    if buckets == 1 and not part:
+        out = keyed.withColumn(rank_col, F.row_number().over(w).cast("long"))
+        wr = w.rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumns({k: F.sum(f"__run_{k}").over(wr) for k in running})
+        return out.drop("__bucket", *run_names)
+    totals = keyed.groupBy(*part, "__bucket").agg(F.count(F.lit(1)).alias("__n"),
+                                                  *[F.sum(c).alias(c) for c in run_names]).collect()
+    rows = []
+    groups: dict[tuple, list] = {}
+    for r in totals:
+        groups.setdefault(tuple(r[c] for c in part), []).append(r)
+    for g, rs in groups.items():
+        rs = sorted(rs, key=lambda r: r["__bucket"])
+        offs = [0, *accumulate(r["__n"] for r in rs)][:-1]
+        run_offs = {c: [0, *accumulate((r[c] or 0) for r in rs)][:-1] for c in run_names}
+        for i, r in enumerate(rs):
+            rows.append((*g, r["__bucket"], offs[i], *[run_offs[c][i] for c in run_names]))
     spark = df.sparkSession
-    off_schema = T.StructType([T.StructField("__bucket", T.IntegerType()),
-                               T.StructField("__off", T.LongType())]
+    off_schema = T.StructType([T.StructField(c, keyed.schema[c].dataType) for c in part]
+                              + [T.StructField("__bucket", T.IntegerType()),
+                                 T.StructField("__off", T.LongType())]
                               + [T.StructField(f"__o{c}", keyed.schema[c].dataType) for c in run_names])
     off_df = spark.createDataFrame(rows, off_schema)
-    # The offsets table has one row per bucket (at most MAX_BUCKETS), so broadcasting it is safe.
-    j = keyed.join(F.broadcast(off_df), "__bucket", "inner")
-    w = Window.partitionBy("__bucket").orderBy(*order_cols)
+    # One row per group and bucket (groups are few, buckets at most MAX_BUCKETS): safe to broadcast.
+    j = keyed.join(F.broadcast(off_df), [*part, "__bucket"], "inner")
     wr = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = j.withColumn(rank_col, F.row_number().over(w) + F.col("__off"))
+    out = j.withColumn(rank_col, (F.row_number().over(w) + F.col("__off")).cast("long"))
     out = out.withColumns({k: F.sum(f"__run_{k}").over(wr) + F.col(f"__o__run_{k}") for k in running})
     drop = ["__bucket", "__off", *run_names, *[f"__o{c}" for c in run_names]]
     return out.drop(*drop)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskflow import presets
 from riskflow.operators import cohort as C
 from riskflow.operators import features as X
+from riskflow.functions.lineage import materialize
 from riskflow.sources.tables import Tables
 
 
@@ -75,7 +76,8 @@ def build_feature_matrix(t: Tables) -> DataFrame:
     Blocks are computed for the whole cohort and each is one row per stay, so the chained
     left joins on stay_id share one hash partitioning.
     """
-    cohort = C.build_cohort(t.icustays, t.patients, t.admissions)
+    # The cohort feeds the labels and every block: materialise it once.
+    cohort = materialize(C.build_cohort(t.icustays, t.patients, t.admissions))
     labelled = C.horizon_labels(cohort, t.inputevents, t.procedureevents)
     spine = labelled.select("stay_id", "intime", "label")
     blocks = [

@@ -28,7 +28,14 @@ def nan_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables under one root folder."""
+    """Lazy accessor for the read-only input tables under one root folder.
+
+    Resolved tables are kept per session and root, so a job that touches a table from
+    several operators lists its files and reads its footers once. ``refresh`` forgets them
+    (for roots whose files change between jobs).
+    """
+
+    _resolved: dict[tuple, DataFrame] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,4 +44,13 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        key = (id(self.spark), self.root, name)
+        df = Tables._resolved.get(key)
+        if df is None or df.sparkSession is not self.spark:
+            df = read_table(self.spark, self.root, name)
+            Tables._resolved[key] = df
+        return df
+
+    @classmethod
+    def refresh(cls) -> None:
+        cls._resolved.clear()
