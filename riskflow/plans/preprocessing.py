@@ -119,11 +119,9 @@ def store_matrix(long: DataFrame, features: list[str], path: str) -> DataFrame:
 
 
 def matrix_store(spark: SparkSession, root: str) -> DataFrame:
-    """Store the model-ready matrix in a new folder under the session's checkpoint folder and
-    return it as read back."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("matrix_store needs spark.checkpoint.dir (a shared folder) to write into")
+    """Store the model-ready matrix in a new folder under the session's checkpoint folder
+    (else its warehouse folder) and return it as read back."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     model, fm = _fitted(spark, root)
     return store_matrix(model.transform_long(fm), model.kept, f"{base.rstrip('/')}/matrix-store-{uuid.uuid4().hex}")
 
