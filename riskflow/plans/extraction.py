@@ -100,3 +100,135 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 def log1p_skewed(spark: SparkSession, root: str) -> DataFrame:
     fm = feature_matrix(spark, root)
     return fm.select("stay_id", *[X.log1p_floor(c).alias(c) for c in presets.SKEWED_FEATURES])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement runs over the tables registered as views by name and states the same
+# result as the query function of the same name; tests compare the two.
+
+_VASO = ", ".join(str(i) for i in presets.VASOPRESSOR_ITEMS)
+_URINE = ", ".join(str(i) for i in presets.URINE_ITEMS)
+_RRT = ", ".join(str(i) for i in presets.DIALYSIS_ITEMS)
+_INTUB = ", ".join(str(i) for i in presets.INTUBATION_ITEMS)
+
+COHORT_SQL = """
+WITH adm AS (
+  SELECT DISTINCT hadm_id, admittime, deathtime, admission_type, race, hospital_expire_flag FROM admissions)
+SELECT i.stay_id, i.subject_id, i.hadm_id, i.intime, i.outtime, i.first_careunit,
+       round(i.los, 4) AS los_days, p.anchor_age AS age, p.gender, p.dod, a.deathtime, a.admittime,
+       a.admission_type, a.race, a.hospital_expire_flag,
+       round(date_sub('minute', a.admittime, i.intime) / 60.0, 2) AS pre_icu_hours,
+       i.intime + INTERVAL 24 HOUR AS obs_end,
+       i.intime + INTERVAL 26 HOUR AS pred_start,
+       i.intime + INTERVAL 50 HOUR AS pred_end
+FROM icustays i
+JOIN patients p ON p.subject_id = i.subject_id
+JOIN adm a ON a.hadm_id = i.hadm_id
+WHERE i.los >= 1.0
+"""
+
+_OUTCOMES_SQL = f"""
+c AS ({COHORT_SQL}),
+v AS (SELECT stay_id, min(starttime) AS vaso_start FROM inputevents
+      WHERE itemid IN ({_VASO}) AND amount > 0 GROUP BY stay_id),
+pr AS (SELECT stay_id,
+              min(starttime) FILTER (WHERE itemid IN ({_INTUB})) AS intub_start,
+              min(starttime) FILTER (WHERE itemid IN ({_RRT})) AS rrt_start
+       FROM procedureevents GROUP BY stay_id),
+j AS (SELECT c.*, v.vaso_start, pr.intub_start, pr.rrt_start,
+             coalesce(v.vaso_start > c.intime AND v.vaso_start <= c.obs_end, false)
+          OR coalesce(pr.intub_start > c.intime AND pr.intub_start <= c.obs_end, false)
+          OR coalesce(pr.rrt_start > c.intime AND pr.rrt_start <= c.obs_end, false)
+          OR coalesce(c.deathtime > c.intime AND c.deathtime <= c.obs_end, false) AS excluded,
+             coalesce(v.vaso_start > c.pred_start AND v.vaso_start <= c.pred_end, false) AS pv,
+             coalesce(pr.intub_start > c.pred_start AND pr.intub_start <= c.pred_end, false) AS pi,
+             coalesce(pr.rrt_start > c.pred_start AND pr.rrt_start <= c.pred_end, false) AS pr_,
+             coalesce(c.deathtime > c.pred_start AND c.deathtime <= c.pred_end, false) AS pd
+      FROM c LEFT JOIN v ON v.stay_id = c.stay_id LEFT JOIN pr ON pr.stay_id = c.stay_id)
+"""
+
+HORIZON_LABELS_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT stay_id, subject_id, hadm_id, intime, obs_end, pred_start, pred_end, vaso_start, intub_start,
+       rrt_start, deathtime, CAST(pv OR pi OR pr_ OR pd AS INTEGER) AS label
+FROM j WHERE NOT excluded
+"""
+
+COHORT_OUTCOME_SUMMARY_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT first_careunit, admission_type, count(*) AS stays, count(*) FILTER (WHERE excluded) AS excluded,
+       count(*) FILTER (WHERE NOT excluded) AS kept,
+       count(*) FILTER (WHERE NOT excluded AND (pv OR pi OR pr_ OR pd)) AS positives,
+       CASE WHEN count(*) FILTER (WHERE NOT excluded) > 0 THEN
+         count(*) FILTER (WHERE NOT excluded AND (pv OR pi OR pr_ OR pd)) / count(*) FILTER (WHERE NOT excluded) END
+         AS prevalence,
+       count(*) FILTER (WHERE NOT excluded AND pd) AS death,
+       count(*) FILTER (WHERE NOT excluded AND pv) AS vaso,
+       count(*) FILTER (WHERE NOT excluded AND pi) AS intub,
+       count(*) FILTER (WHERE NOT excluded AND pr_) AS rrt
+FROM j GROUP BY first_careunit, admission_type
+"""
+
+_LAB_COLS = ",\n       ".join(
+    [f"max(l.valuenum) FILTER (WHERE l.itemid = {k}) AS lab_{n}" for k, n in presets.LAB_ITEMS.items()]
+    + [f"CASE WHEN count(l.valuenum) FILTER (WHERE l.itemid = {k}) = 0 THEN 1 ELSE 0 END AS lab_{n}_was_missing"
+       for k, n in presets.LAB_ITEMS.items()])
+_LAB_IDS = ", ".join(str(k) for k in presets.LAB_ITEMS)
+
+LAB_FEATURES_SQL = f"""
+WITH c AS ({COHORT_SQL}),
+ev AS (SELECT c.stay_id, e.itemid, e.valuenum,
+              row_number() OVER (PARTITION BY c.stay_id, e.itemid ORDER BY e.charttime DESC, e.labevent_id DESC) AS r
+       FROM labevents e JOIN c ON e.hadm_id = c.hadm_id
+       WHERE e.itemid IN ({_LAB_IDS}) AND e.valuenum IS NOT NULL
+         AND e.charttime >= c.intime AND e.charttime <= c.obs_end),
+l AS (SELECT * FROM ev WHERE r = 1)
+SELECT c.stay_id,
+       {_LAB_COLS}
+FROM c LEFT JOIN l ON l.stay_id = c.stay_id
+GROUP BY c.stay_id
+"""
+
+FLUID_FEATURES_SQL = f"""
+WITH c AS ({COHORT_SQL}),
+inp AS (SELECT c.stay_id, sum(e.amount) AS total_input_ml FROM inputevents e JOIN c ON e.stay_id = c.stay_id
+        WHERE e.amountuom = 'mL' AND e.starttime >= c.intime AND e.starttime <= c.obs_end GROUP BY c.stay_id),
+uri AS (SELECT c.stay_id, sum(o.value) AS total_urine_ml, count(*) AS urine_n_obs
+        FROM outputevents o JOIN c ON o.stay_id = c.stay_id
+        WHERE o.itemid IN ({_URINE}) AND o.charttime >= c.intime AND o.charttime <= c.obs_end GROUP BY c.stay_id)
+SELECT c.stay_id, inp.total_input_ml, uri.total_urine_ml, uri.urine_n_obs,
+       coalesce(inp.total_input_ml, 0) - coalesce(uri.total_urine_ml, 0) AS fluid_balance_ml,
+       uri.total_urine_ml / 24 AS urine_rate_ml_hr,
+       CASE WHEN coalesce(inp.total_input_ml, 0) - coalesce(uri.total_urine_ml, 0) < 0 THEN 1 ELSE 0 END
+         AS fluid_negative_flag,
+       CASE WHEN uri.total_urine_ml / 24 < 35 THEN 1 ELSE 0 END AS oliguria_flag
+FROM c LEFT JOIN inp ON inp.stay_id = c.stay_id LEFT JOIN uri ON uri.stay_id = c.stay_id
+"""
+
+VASOPRESSOR_FEATURES_SQL = f"""
+WITH c AS ({COHORT_SQL}),
+e AS (SELECT c.stay_id, e.rate FROM inputevents e JOIN c ON e.stay_id = c.stay_id
+      WHERE e.itemid IN ({_VASO}) AND e.amount > 0 AND e.starttime >= c.intime AND e.starttime <= c.obs_end)
+SELECT c.stay_id, CASE WHEN count(e.stay_id) > 0 THEN 1 ELSE 0 END AS vaso_flag,
+       coalesce(max(e.rate), 0) AS vaso_max_rate
+FROM c LEFT JOIN e ON e.stay_id = c.stay_id GROUP BY c.stay_id
+"""
+
+_UNIT_COLS = ",\n       ".join(f"CASE WHEN first_careunit = '{v}' THEN 1 ELSE 0 END AS {k}"
+                                for k, v in presets.CARE_UNITS.items())
+
+STATIC_FEATURES_SQL = f"""
+WITH c AS ({COHORT_SQL})
+SELECT stay_id, age, pre_icu_hours, los_days,
+       CASE WHEN gender = 'M' THEN 1 ELSE 0 END AS gender_male,
+       CASE WHEN regexp_matches(admission_type, '(?i)(EMERGENCY|URGENT)') THEN 1 ELSE 0 END AS emergency_flag,
+       {_UNIT_COLS}
+FROM c
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT stay_id, hour(intime) AS admit_hour, isodow(intime) - 1 AS admit_weekday, month(intime) AS admit_month,
+       CASE WHEN isodow(intime) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour(intime) = 23 OR hour(intime) <= 6 THEN 1 ELSE 0 END AS is_night
+FROM icustays
+"""

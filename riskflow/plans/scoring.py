@@ -210,3 +210,13 @@ def care_unit_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("first_careunit", "stays", "mean_score", "high",
                       (F.col("high") / F.col("stays")).alias("high_share"), "positives", "caught",
                       F.when(F.col("positives") > 0, F.col("caught") / F.col("positives")).alias("catch_rate"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MODEL_IMPORTANCE_SQL = """
+SELECT row_number() OVER (ORDER BY abs(weight) DESC, feature)::INT AS rank, feature, abs(weight) AS importance,
+       CASE WHEN weight > 0 THEN 'positive' WHEN weight < 0 THEN 'negative' ELSE 'zero' END AS sign
+FROM model_coefficients
+QUALIFY rank <= 20
+"""
