@@ -12,19 +12,23 @@ from riskflow.operators import preprocess as PP
 from riskflow.operators.profile import NUMERIC
 from riskflow.plans.splits import matrix_with_split
 
-TRAIN = F.col("split") == "train"
+TRAIN_SPLIT = "train"
+
+
+def _train():
+    return F.col("split") == TRAIN_SPLIT
 
 
 def _fitted(spark: SparkSession, root: str) -> tuple[PP.PreprocessModel, DataFrame]:
     fm = matrix_with_split(spark, root)
-    return PP.fit(fm, TRAIN), fm
+    return PP.fit(fm, _train()), fm
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
     fm = matrix_with_split(spark, root)
     prepared = PP.with_model_inputs(fm)
     cols = PP.input_columns(prepared)
-    roles = PP.infer_roles(prepared.where(TRAIN), cols)
+    roles = PP.infer_roles(prepared.where(_train()), cols)
     return spark.createDataFrame([(c, roles[c]) for c in cols], "feature string, role string")
 
 
@@ -43,7 +47,7 @@ def sparse_column_drop(spark: SparkSession, root: str, max_missing: float = 0.9,
 
 def winsorize_upper(spark: SparkSession, root: str) -> DataFrame:
     fm = matrix_with_split(spark, root)
-    cap = PP.quantile_of(fm.where(TRAIN), PP.CAP_COLUMN, PP.CAP_QUANTILE)
+    cap = PP.quantile_of(fm.where(_train()), PP.CAP_COLUMN, PP.CAP_QUANTILE)
     x = F.col(PP.CAP_COLUMN)
     capped = x if cap is None else F.when(x > F.lit(cap), F.lit(cap)).otherwise(x)
     return fm.select("stay_id", "split", x.alias("vaso_max_rate"), capped.alias("vaso_max_rate_capped"),
@@ -55,7 +59,7 @@ def median_impute(spark: SparkSession, root: str) -> DataFrame:
     types = {f.name: f.dataType for f in fm.schema.fields}
     cols = [c for c in fm.columns if c not in ("stay_id", "intime", "label", "split", "position")
             and isinstance(types[c], NUMERIC)]
-    med = PP.median_of(fm.where(TRAIN), cols)
+    med = PP.median_of(fm.where(_train()), cols)
     nulls = fm.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).collect()[0]
     rows = [(c, med[c], int(nulls[c]) if med[c] is not None else 0) for c in cols]
     return spark.createDataFrame(rows, "feature string, median double, n_filled bigint")
@@ -64,7 +68,7 @@ def median_impute(spark: SparkSession, root: str) -> DataFrame:
 def mode_impute(spark: SparkSession, root: str) -> DataFrame:
     fm = matrix_with_split(spark, root)
     prepared = PP.with_model_inputs(fm)
-    train = prepared.where(TRAIN)
+    train = prepared.where(_train())
     cols = PP.input_columns(prepared)
     roles = PP.infer_roles(train, cols)
     modes = PP.mode_of(train, [c for c in cols if roles[c] == "binary"])
