@@ -11,6 +11,7 @@ from riskflow.operators import evaluate as V
 from riskflow.operators import linear as LIN
 from riskflow.operators import models as MD
 from riskflow.operators import sampling as S
+from riskflow.operators import smote as SM
 from riskflow.plans.preprocessing import _fitted
 from riskflow.plans.scoring import _contributions, linear_model
 from riskflow.plans.splits import matrix_with_split
@@ -139,3 +140,78 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, to
     win = Window.orderBy(F.col("mean_drop").desc(), "feature")
     return agg.orderBy(F.col("mean_drop").desc(), "feature").limit(top) \
         .select(F.row_number().over(win).cast("int").alias("rank"), "feature", "mean_drop", "std_drop")
+
+
+def train_vectors(spark: SparkSession, root: str) -> tuple[list[str], DataFrame]:
+    """Model-ready training rows as (stay_id, label, features array in position order)."""
+    pp, wide = model_ready(spark, root)
+    train = wide.where(F.col("split") == "train")
+    return pp.kept, train.select("stay_id", "label", F.array(*[F.col(c) for c in pp.kept]).alias("features"))
+
+
+def smote_oversample(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    _, rows = train_vectors(spark, root)
+    return SM.smote(rows, k, seed)
+
+
+def cross_validated_ap(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Average precision per stratified fold of the class-balanced logistic regression fitted
+    on the other folds after oversampling them; the mean is the row with fold -1."""
+    from pyspark.ml.functions import array_to_vector
+    names, rows = train_vectors(spark, root)
+    folds = S.stratified_folds(rows, k=k, seed=seed)
+    scored = None
+    for f in range(k):
+        fit_rows = SM.smote(folds.where(F.col("fold") != f).drop("fold"), seed=seed + f)
+        fit_wide = fit_rows.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(names)],
+                                   F.monotonically_increasing_id().alias("stay_id"))
+        model = MD.fit_logistic(fit_wide, names)
+        held = folds.where(F.col("fold") == f).withColumn("features", array_to_vector("features"))
+        s = model.transform(held).select(F.lit(f).alias("fold"), "label",
+                                         MD.vector_to_array("probability")[1].alias("pred_proba"))
+        scored = s if scored is None else scored.unionByName(s)
+    ap = V.average_precision(scored, by=["fold"]).select("fold", "n_pos", "ap")
+    mean = ap.agg(F.lit(-1).alias("fold"), F.sum("n_pos").alias("n_pos"), F.avg("ap").alias("ap"))
+    return ap.unionByName(mean)
+
+
+def _run_root(spark: SparkSession, name: str) -> str:
+    from riskflow.streaming.jobs import run_folder
+    return run_folder(spark, name)
+
+
+def preprocessing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the transform on training stays; write the fitted state, the model-ready matrix by
+    split with its feature list, and an oversampled training set. Returns what was written,
+    read back from storage."""
+    from riskflow.plans.preprocessing import run_preprocessing
+    out = _run_root(spark, "preprocessing")
+    model = run_preprocessing(spark, root, out)
+    matrix = spark.read.parquet(f"{out}/matrix")
+    train = matrix.where(F.col("split") == "train").groupBy("stay_id", "label").agg(
+        F.sort_array(F.collect_list(F.struct("position", "value"))).alias("__v"))
+    # One row per stay: the list is bounded by the number of kept inputs.
+    train = train.select("stay_id", "label", F.transform("__v", lambda e: e["value"]).alias("features"))
+    SM.smote(train).write.mode("overwrite").parquet(f"{out}/train_balanced")
+    balanced = spark.read.parquet(f"{out}/train_balanced")
+    parts = [
+        matrix.groupBy(F.concat(F.lit("matrix/"), F.col("split")).alias("artifact"))
+        .agg(F.count_distinct("stay_id").alias("rows")),
+        balanced.groupBy(F.concat(F.lit("train_balanced/label="), F.col("label").cast("string")).alias("artifact"))
+        .agg(F.count(F.lit(1)).alias("rows")),
+        spark.read.option("header", True).csv(f"{out}/features").agg(
+            F.lit("features").alias("artifact"), F.count(F.lit(1)).alias("rows")),
+        spark.createDataFrame([("state", len(model.kept))], "artifact string, rows bigint"),
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def training_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the model families, evaluate them, and write the comparison table; returns it as
+    read back from storage."""
+    out = _run_root(spark, "training")
+    model_comparison(spark, root).write.mode("overwrite").parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison")

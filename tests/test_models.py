@@ -36,3 +36,27 @@ def test_forest_recovers_planted_signal(spark):
     scored = MD.positive_score(fit, df, ["signal", "noise"])
     acc = scored.select(F.avg(((F.col("pred_proba") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_smote_neighbours_are_exact_and_classes_balance(spark):
+    from riskflow.operators import smote as SM
+    rng = np.random.default_rng(3)
+    pos = rng.standard_normal((40, 3))
+    neg = rng.standard_normal((100, 3)) + 3
+    rows = [(i, 1, list(map(float, v))) for i, v in enumerate(pos)] + \
+           [(100 + i, 0, list(map(float, v))) for i, v in enumerate(neg)]
+    df = spark.createDataFrame(rows, "stay_id long, label int, features array<double>")
+    nn = SM.nearest_neighbours(df.where("label = 1"), 5, block_rows=7).collect()
+    for q in range(40):
+        d = np.sum((pos - pos[q]) ** 2, axis=1)
+        d[q] = np.inf
+        want = sorted(range(40), key=lambda j: (d[j], j))[:5]
+        got = [r["nid"] for r in sorted((r for r in nn if r["qid"] == q), key=lambda r: r["rank"])]
+        assert got == want
+    out = SM.smote(df, k=5).collect()
+    assert sum(1 for r in out if r["label"] == 1) == sum(1 for r in out if r["label"] == 0) == 100
+    for r in out:
+        if r["synthetic"]:
+            x, y = pos[r["source_id"]], pos[r["neighbour_id"]]
+            u = (np.array(r["features"]) - x) / np.where(y - x == 0, 1, y - x)
+            assert np.allclose(u, u[0], atol=1e-9) and -1e-9 <= u[0] <= 1 + 1e-9
