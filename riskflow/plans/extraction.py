@@ -232,3 +232,25 @@ SELECT stay_id, hour(intime) AS admit_hour, isodow(intime) - 1 AS admit_weekday,
        CASE WHEN hour(intime) = 23 OR hour(intime) <= 6 THEN 1 ELSE 0 END AS is_night
 FROM icustays
 """
+
+
+def run_extraction(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
+    """Write every extraction stage (cohort, labelled cohort, feature blocks, matrix) as
+    versioned datasets under ``out``; returns the stored feature matrix."""
+    from riskflow.sources.files import write_versioned
+    t = Tables(spark, root)
+    cohort = materialize(C.build_cohort(t.icustays, t.patients, t.admissions))
+    stages = {
+        "01_cohort": cohort,
+        "02_labeled_cohort": C.horizon_labels(cohort, t.inputevents, t.procedureevents),
+        "03_vital_features": X.vital_features(t.chartevents, cohort),
+        "04_lab_features": X.lab_features(t.labevents, cohort),
+        "05_fluid_features": X.fluid_features(t.inputevents, t.outputevents, cohort),
+        "06_vasopressor_features": X.vasopressor_features(t.inputevents, cohort),
+        "07_static_features": X.static_features(cohort),
+        "08_feature_matrix_raw": build_feature_matrix(t),
+    }
+    for name, df in stages.items():
+        write_versioned(df, out, name, fmt)
+    return spark.read.parquet(f"{out}/08_feature_matrix_raw") if fmt == "parquet" else \
+        spark.read.format("csv" if fmt == "csv" else "json").load(f"{out}/08_feature_matrix_raw")
