@@ -215,3 +215,19 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     out = _run_root(spark, "training")
     model_comparison(spark, root).write.mode("overwrite").parquet(f"{out}/comparison")
     return spark.read.parquet(f"{out}/comparison")
+
+
+EXPLAINED_FOREST = {"trees": 100, "depth": 5, "min_leaf": 2}
+
+
+def tree_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact path-dependent Shapley contributions of a class-balanced random forest's
+    positive-class probability, per stay and model input (with the forest's expected value).
+
+    The explained forest is compact (100 trees, depth 5) so per-row explanation stays cheap;
+    contributions plus ``base`` add up to the forest probability of each stay."""
+    from riskflow.operators import treeshap as TS
+    pp, wide = model_ready(spark, root)
+    fit = MD.fit_forest(wide.where(F.col("split") == "train"), pp.kept, **EXPLAINED_FOREST)
+    trees, weights = TS.forest_trees(spark, fit, f"{_run_root(spark, 'explained-forest')}/model")
+    return TS.explain(wide, trees, weights, pp.kept)

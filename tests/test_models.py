@@ -60,3 +60,36 @@ def test_smote_neighbours_are_exact_and_classes_balance(spark):
             x, y = pos[r["source_id"]], pos[r["neighbour_id"]]
             u = (np.array(r["features"]) - x) / np.where(y - x == 0, 1, y - x)
             assert np.allclose(u, u[0], atol=1e-9) and -1e-9 <= u[0] <= 1 + 1e-9
+
+
+def test_tree_shap_matches_brute_force_shapley():
+    from itertools import combinations
+    from math import factorial
+
+    from riskflow.operators.treeshap import Tree, ensemble_shap
+
+    # A small hand-built tree over three inputs (covers are node row counts).
+    t = Tree(left=np.array([1, 3, 5, -1, -1, -1, -1]), right=np.array([2, 4, 6, -1, -1, -1, -1]),
+             feature=np.array([0, 1, 2, 0, 0, 0, 0]), threshold=np.array([0.5, 0.2, -1.0, 0, 0, 0, 0]),
+             value=np.array([0, 0, 0, 0.1, 0.7, 0.4, 0.9]), cover=np.array([10.0, 6, 4, 2, 4, 1, 3]))
+
+    def cond(x, s, j=0):
+        if t.left[j] < 0:
+            return t.value[j]
+        f = t.feature[j]
+        if f in s:
+            return cond(x, s, t.left[j] if x[f] <= t.threshold[j] else t.right[j])
+        return (t.cover[t.left[j]] * cond(x, s, t.left[j]) + t.cover[t.right[j]] * cond(x, s, t.right[j])) / t.cover[j]
+
+    for x in [np.array([0.1, 0.9, 0.0]), np.array([0.9, 0.0, -2.0]), np.array([0.3, 0.1, 5.0])]:
+        phi, base = ensemble_shap([t], [1.0], x)
+        n = 3
+        for i in range(n):
+            others = [j for j in range(n) if j != i]
+            want = 0.0
+            for k in range(n):
+                for s in combinations(others, k):
+                    w = factorial(k) * factorial(n - k - 1) / factorial(n)
+                    want += w * (cond(x, set(s) | {i}) - cond(x, set(s)))
+            assert abs(phi[i] - want) < 1e-12
+        assert abs(base + phi.sum() - t.predict(x)) < 1e-12
