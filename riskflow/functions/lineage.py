@@ -26,3 +26,28 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+_REUSED: dict[tuple, DataFrame] = {}
+
+
+def reuse(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """Materialise ``build()`` once per session and key, then hand out the stored copy.
+
+    Used for derived tables that many jobs start from (the feature matrix and its split):
+    later jobs in the same session read the checkpointed rows instead of re-deriving them
+    from the raw events. Without a checkpoint folder nothing is kept and ``build`` runs
+    each time. ``forget`` drops the kept copies (after the inputs changed).
+    """
+    if not checkpoint_dir(spark):
+        return build()
+    full = (id(spark), *key)
+    df = _REUSED.get(full)
+    if df is None or df.sparkSession is not spark:
+        df = materialize(build())
+        _REUSED[full] = df
+    return df
+
+
+def forget() -> None:
+    _REUSED.clear()

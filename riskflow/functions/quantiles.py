@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from riskflow.functions.ordering import global_rank
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float]) -> DataFrame:
+# Up to this many values in total, Spark's exact ``percentile`` aggregate (which buffers the
+# distinct values of each group) is used in one pass; above it, values are ranked.
+BUFFERED_VALUES = 2_000_000
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
+                    buffered_values: int = BUFFERED_VALUES) -> DataFrame:
     """(group, q, quantile) for every group with at least one non-NULL value."""
     vals = long.select(group, value).where(F.col(value).isNotNull() & ~F.isnan(value))
     counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("m")).collect()
+    if sum(r["m"] for r in counts) <= buffered_values:
+        pct = vals.groupBy(group).agg(F.percentile(F.col(value), [float(q) for q in qs]).alias("__p"))
+        return pct.select(group, F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
+                                                      F.col("__p").alias("quantile"))))
     need = []
     for r in counts:
         m = r["m"]

@@ -47,11 +47,12 @@ def infer_roles(train: DataFrame, cols: list[str], skewed=presets.SKEWED_FEATURE
     """indicator (by suffix), skewed (listed), binary (non-NULL train values are exactly {0, 1}
     with both present), else continuous. One aggregation over the training rows."""
     candidates = [c for c in cols if not c.endswith(INDICATOR_SUFFIX) and c not in skewed]
-    stats = train.agg(*[F.bool_and(F.col(c).isNull() | F.col(c).cast("double").isin(0.0, 1.0)).alias(f"a{i}")
-                        for i, c in enumerate(candidates)],
-                      *[F.count_if(F.col(c) == 0).alias(f"z{i}") for i, c in enumerate(candidates)],
-                      *[F.count_if(F.col(c) == 1).alias(f"o{i}") for i, c in enumerate(candidates)]).collect()[0] \
-        if candidates else None
+    stats = {}
+    for r in column_stats(train, candidates, lambda v: [
+            F.coalesce(F.bool_and(v.isNull() | v.isin(0.0, 1.0)), F.lit(True)).alias("a"),
+            F.count_if(v == 0).alias("z"), F.count_if(v == 1).alias("o")]):
+        i = candidates.index(r["feature"])
+        stats.update({f"a{i}": r["a"], f"z{i}": r["z"], f"o{i}": r["o"]})
     roles = {}
     for c in cols:
         if c.endswith(INDICATOR_SUFFIX):
@@ -65,6 +66,16 @@ def infer_roles(train: DataFrame, cols: list[str], skewed=presets.SKEWED_FEATURE
     return roles
 
 
+def column_stats(df: DataFrame, cols: list[str], aggs) -> list:
+    """Per-column aggregates in long form (one narrow aggregation for any number of columns).
+    ``aggs`` maps the value column to a list of aggregate expressions."""
+    if not cols:
+        return []
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]
+    long = df.select(F.inline(F.array(*entries)))
+    return long.groupBy("feature").agg(*aggs(F.col("v"))).collect()
+
+
 def median_of(train: DataFrame, cols: list[str], key: str = "stay_id") -> dict[str, float | None]:
     """Exact training medians (mean of the two middle values for an even count)."""
     if not cols:
@@ -186,17 +197,17 @@ def fit(df: DataFrame, train_filter: Column, var_threshold: float = 0.01,
     cols = model.inputs
     scaled = [c for c in cols if model.roles[c] in ("continuous", "skewed")]
     if scaled:
-        st = train.select(*[model.imputed(c).alias(c) for c in scaled]).agg(
-            *[F.avg(c).alias(f"m{i}") for i, c in enumerate(scaled)],
-            *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(scaled)]).collect()[0]
-        for i, c in enumerate(scaled):
-            m, s = st[f"m{i}"], st[f"s{i}"]
+        imputed = train.select(*[model.imputed(c).alias(c) for c in scaled])
+        st = {r["feature"]: r for r in column_stats(imputed, scaled, lambda v: [
+            F.avg(v).alias("m"), F.stddev_pop(v).alias("s")])}
+        for c in scaled:
+            m, s = (st[c]["m"], st[c]["s"]) if c in st else (None, None)
             model.means[c] = float(m) if m is not None else 0.0
             model.scales[c] = float(s) if s not in (None, 0.0) and s == s else 1.0
     model.ordered = [c for r in ROLE_ORDER for c in cols if model.roles[c] == r]
     wide = train.select(*[model.standardized(c).alias(c) for c in model.ordered])
-    var = wide.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(model.ordered)]).collect()[0]
-    model.variances = {c: var[f"v{i}"] for i, c in enumerate(model.ordered)}
+    var = {r["feature"]: r["var"] for r in column_stats(wide, model.ordered, lambda v: [F.var_pop(v).alias("var")])}
+    model.variances = {c: var.get(c) for c in model.ordered}
     model.variance_kept = [c for c in model.ordered
                            if model.variances[c] is not None and model.variances[c] > var_threshold]
     model.first_match, model.kept = correlation_filter(wide, model.variance_kept, corr_threshold)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskflow import presets
 from riskflow.operators import cohort as C
 from riskflow.operators import features as X
-from riskflow.functions.lineage import materialize
+from riskflow.functions.lineage import materialize, reuse
 from riskflow.sources.tables import Tables
 
 
@@ -93,8 +93,10 @@ def build_feature_matrix(t: Tables) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The raw (unimputed) feature matrix: one row per labelled stay, 152 features."""
-    return build_feature_matrix(Tables(spark, root))
+    """The raw (unimputed) feature matrix: one row per labelled stay, 152 features.
+
+    Checkpointed once per session and root; downstream jobs start from the stored rows."""
+    return reuse(spark, ("feature_matrix", root), lambda: build_feature_matrix(Tables(spark, root)))
 
 
 def log1p_skewed(spark: SparkSession, root: str) -> DataFrame:

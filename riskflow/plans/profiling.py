@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.functions.lineage import materialize
 from riskflow.operators import profile as P
 from riskflow.plans.extraction import feature_matrix
 
 
 def _matrix(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(feature_matrix(spark, root))
+    return feature_matrix(spark, root)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.lineage import materialize
+from riskflow.functions.lineage import reuse
 from riskflow.operators import sampling as S
 from riskflow.plans.extraction import feature_matrix
 
@@ -15,7 +15,7 @@ def matrix_with_split(spark: SparkSession, root: str) -> DataFrame:
 
     The matrix is materialised before ranking: ranking counts it, and callers reuse it for
     fitted statistics and the final projection."""
-    return materialize(S.temporal_split(materialize(feature_matrix(spark, root))))
+    return reuse(spark, ("matrix_with_split", root), lambda: S.temporal_split(feature_matrix(spark, root)))
 
 
 def split_rows(spark: SparkSession, root: str, split: str) -> DataFrame:

@@ -53,4 +53,6 @@ class Tables:
 
     @classmethod
     def refresh(cls) -> None:
+        from riskflow.functions.lineage import forget
         cls._resolved.clear()
+        forget()

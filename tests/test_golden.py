@@ -179,3 +179,15 @@ def test_promotion_rules(spark):
     moved = {(r["name"], r["version"]): r["aliases"] for r in
              G.apply_promotion(v, G.promotion_decisions(v)).collect()}
     assert moved[("none", 1)] == ["champion"] and moved[("tie", 1)] == ["champion"]
+
+
+def test_ranked_quantiles_equal_buffered(spark):
+    rows = [("a", float(v)) for v in [5, 1, 1, 9, 2, 7, 3]] + [("b", float(v)) for v in [4, 2, 3, 1]] + [("c", 8.0)]
+    long = spark.createDataFrame(rows, "feature string, value double")
+    qs = [0.25, 0.5, 0.99]
+    ranked = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(long, "feature", "value", qs, 0).collect()}
+    buffered = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(long, "feature", "value", qs).collect()}
+    assert ranked.keys() == buffered.keys()
+    for k in ranked:
+        assert ranked[k] == pytest.approx(buffered[k])
+    assert ranked[("b", 0.99)] == pytest.approx(3.97) and ranked[("c", 0.5)] == 8.0
