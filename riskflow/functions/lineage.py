@@ -51,3 +51,5 @@ def reuse(spark: SparkSession, key: tuple, build) -> DataFrame:
 
 def forget() -> None:
     _REUSED.clear()
+    from riskflow.plans import preprocessing
+    preprocessing._FITTED.clear()

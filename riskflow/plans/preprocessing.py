@@ -19,9 +19,22 @@ def _train():
     return F.col("split") == TRAIN_SPLIT
 
 
+_FITTED: dict[tuple, PP.PreprocessModel] = {}
+
+
 def _fitted(spark: SparkSession, root: str) -> tuple[PP.PreprocessModel, DataFrame]:
+    """The transform fitted on the training stays, with the matrix it was fitted on.
+
+    The fitted state is small and deterministic given the stored matrix, so it is kept per
+    session and root while that matrix is kept (a checkpoint folder is configured)."""
     fm = matrix_with_split(spark, root)
-    return PP.fit(fm, _train()), fm
+    key = (id(spark), root)
+    if checkpoint_dir(spark) and key in _FITTED:
+        return _FITTED[key], fm
+    model = PP.fit(fm, _train())
+    if checkpoint_dir(spark):
+        _FITTED[key] = model
+    return model, fm
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:

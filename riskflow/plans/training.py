@@ -158,11 +158,12 @@ def cross_validated_ap(spark: SparkSession, root: str, k: int = 5, seed: int = 4
     """Average precision per stratified fold of the class-balanced logistic regression fitted
     on the other folds after oversampling them; the mean is the row with fold -1."""
     from pyspark.ml.functions import array_to_vector
+    from riskflow.functions.lineage import materialize
     names, rows = train_vectors(spark, root)
-    folds = S.stratified_folds(rows, k=k, seed=seed)
+    folds = materialize(S.stratified_folds(rows, k=k, seed=seed))
     scored = None
     for f in range(k):
-        fit_rows = SM.smote(folds.where(F.col("fold") != f).drop("fold"), seed=seed + f)
+        fit_rows = materialize(SM.smote(folds.where(F.col("fold") != f).drop("fold"), seed=seed + f))
         fit_wide = fit_rows.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(names)],
                                    F.monotonically_increasing_id().alias("stay_id"))
         model = MD.fit_logistic(fit_wide, names)
