@@ -167,12 +167,39 @@ def appended_log(spark: SparkSession, root: str, ts: float | None = None) -> Dat
     return log.unionByName(new)
 
 
-def append_log_lines(spark: SparkSession, root: str, log_dir: str) -> None:
-    """Write the appended log as one new dataset version (atomic per batch), keeping only
-    the latest RECENT_ROWS lines."""
-    full = appended_log(spark, root)
-    keep = full.orderBy(F.col("seq").desc()).limit(RECENT_ROWS)
-    keep.write.mode("overwrite").parquet(log_dir)
+def _versions(spark: SparkSession, log_dir: str) -> list[int]:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(log_dir)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def current_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """The newest complete version of a log dataset (None when there is none yet)."""
+    v = _versions(spark, log_dir)
+    return spark.read.parquet(f"{log_dir}/version={v[-1]}") if v else None
+
+
+def append_log_lines(spark: SparkSession, root: str, log_dir: str, ts: float | None = None) -> int:
+    """Append one line per scored stay to the log dataset under ``log_dir`` and keep only its
+    latest RECENT_ROWS lines. Each append writes a complete new version; readers take the
+    newest version with a success marker, so an interrupted append is never seen."""
+    base = current_log(spark, log_dir)
+    log = base if base is not None else Tables(spark, root).prediction_log.select("seq", "line")
+    last = log.agg(F.max("seq")).collect()[0][0] or 0
+    lines = log_lines(scored_stays(spark, root), time.time() if ts is None else ts)
+    new = global_rank(lines, ["stay_id"], "__i").select((F.col("__i") + F.lit(last)).alias("seq"), "line")
+    keep = log.unionByName(new).orderBy(F.col("seq").desc()).limit(RECENT_ROWS)
+    versions = _versions(spark, log_dir)
+    nxt = (versions[-1] + 1) if versions else 0
+    keep.write.mode("errorifexists").parquet(f"{log_dir}/version={nxt}")
+    return nxt
 
 
 def prediction_log_append(spark: SparkSession, root: str) -> DataFrame:

@@ -232,3 +232,17 @@ def tree_contributions(spark: SparkSession, root: str) -> DataFrame:
     fit = MD.fit_forest(wide.where(F.col("split") == "train"), pp.kept, **EXPLAINED_FOREST)
     trees, weights = TS.forest_trees(spark, fit, f"{_run_root(spark, 'explained-forest')}/model")
     return TS.explain(wide, trees, weights, pp.kept)
+
+
+def run_logistic_training(spark: SparkSession, root: str, out: str) -> float:
+    """Fit the logistic model, choose its threshold on validation stays (80 % recall), and
+    save the model with the threshold under ``out``."""
+    pp, wide = model_ready(spark, root)
+    fit = MD.fit_logistic(wide.where(F.col("split") == "train"), pp.kept)
+    val = MD.positive_score(fit, wide.where(F.col("split") == "val"), pp.kept) \
+        .withColumns({"model_name": F.lit("logistic"), "model_version": F.lit(1)})
+    threshold = V.threshold_at_recall(val).first()["threshold"]
+    fit.write().overwrite().save(f"{out}/model")
+    spark.createDataFrame([(threshold, pp.kept)], "threshold double, features array<string>") \
+        .coalesce(1).write.mode("overwrite").json(f"{out}/threshold")
+    return threshold

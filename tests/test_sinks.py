@@ -38,3 +38,26 @@ def test_matrix_store_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, long.collect()), key=repr)
     feats = spark.read.option("header", True).csv(str(tmp_path / "m" / "features")).collect()
     assert [r["feature"] for r in sorted(feats, key=lambda r: int(r["position"]))] == model.kept
+
+
+def test_log_append_versions_and_retention(spark, tmp_path):
+    from riskflow.plans import scoring
+    root = data_dir("sf0.01")
+    log_dir = str(tmp_path / "log")
+    assert scoring.append_log_lines(spark, root, log_dir, ts=1.0) == 0
+    first = scoring.current_log(spark, log_dir).collect()
+    assert scoring.append_log_lines(spark, root, log_dir, ts=2.0) == 1
+    second = scoring.current_log(spark, log_dir).collect()
+    n_orig = spark.read.parquet(f"{root}/prediction_log.parquet").count()
+    added = len(first) - n_orig
+    assert added > 0 and len(second) == len(first) + added
+    assert len({r["seq"] for r in second}) == len(second)
+    top_first = max(r["seq"] for r in first)
+    assert sorted(r["seq"] for r in second if r["seq"] > top_first) == list(range(top_first + 1, top_first + added + 1))
+
+
+def test_retrain_check_records_decision(spark, tmp_path):
+    from riskflow.plans import monitoring
+    root = data_dir("sf0.001")
+    rep = monitoring.run_retrain_check(spark, root, str(tmp_path / "out")).first()
+    assert rep["decision"] in ("retrain", "skip")
