@@ -93,3 +93,23 @@ def test_tree_shap_matches_brute_force_shapley():
                     want += w * (cond(x, set(s) | {i}) - cond(x, set(s)))
             assert abs(phi[i] - want) < 1e-12
         assert abs(base + phi.sum() - t.predict(x)) < 1e-12
+
+
+def test_random_search_is_seeded_and_marks_best(spark):
+    from riskflow.operators.tuning import sample_settings, tune
+    space = {"depth": ("int", 2, 6), "rate": ("log", 0.01, 0.3), "sub": ("uniform", 0.5, 1.0),
+             "kind": ("choice", ["a", "b"])}
+    a, b = sample_settings(space, 5, 1), sample_settings(space, 5, 1)
+    assert a == b and all(2 <= s["depth"] <= 6 and 0.01 <= s["rate"] <= 0.3 for s in a)
+    out = tune(spark, lambda s: -abs(s["depth"] - 4) - s["rate"], space, trials=6, seed=3).collect()
+    best = [r for r in out if r["is_best"]]
+    assert len(best) == 1 and best[0]["score"] == max(r["score"] for r in out)
+
+
+def test_read_log_text_keeps_line_order(spark, tmp_path):
+    from riskflow.sources.prediction_log import read_log_text
+    (tmp_path / "a.jsonl").write_text("\n".join(f'{{"i": {i}}}' for i in range(5)) + "\n")
+    (tmp_path / "b.jsonl").write_text("\n".join(f'{{"i": {i}}}' for i in range(5, 8)) + "\n")
+    rows = read_log_text(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == list(range(1, 9))
+    assert [r["line"] for r in rows] == [f'{{"i": {i}}}' for i in range(8)]
