@@ -102,3 +102,24 @@ def test_stream_ingest_equals_batch_across_restart(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out" / "predictions")).select("seq", "risk_score").collect()
     want = monitoring.accepted_predictions(spark, root).select("seq", "risk_score").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_stream_rate_and_quantiles_equal_batch(spark):
+    from pyspark.sql import functions as F
+
+    from riskflow.operators import monitor as M
+    root = data_dir("sf0.01")
+    acc = monitoring.accepted_predictions(spark, root)
+    rate = {(r["window_start"], r["risk_level"], r["model_version"]): r["count"]
+            for r in J.stream_prediction_rate(spark, root).collect()}
+    batch = acc.groupBy(F.date_trunc("minute", "event_time").alias("w"), "risk_level",
+                        F.coalesce("model_version", F.lit("none")).alias("mv")).count().collect()
+    assert rate == {(r["w"], r["risk_level"], r["mv"]): r["count"] for r in batch}
+    q = {r["window_start"]: r for r in J.stream_score_quantiles(spark, root).collect()}
+    # Check a few windows against the bucket estimate computed directly from their rows.
+    for start in sorted(q)[:5]:
+        end = q[start]["window_end"]
+        rows = acc.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+        got = {r["quantile"]: r["value"] for r in M.bucket_quantiles(rows).collect()}
+        assert q[start]["n"] == rows.count()
+        assert q[start]["p50"] == pytest.approx(got[0.5]) and q[start]["p95"] == pytest.approx(got[0.95])
