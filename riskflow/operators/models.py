@@ -76,3 +76,23 @@ def positive_score(model, df: DataFrame, features: list[str], key: str = "stay_i
 def importance_table(model, features: list[str]) -> list[tuple[str, float]]:
     imp = model.featureImportances.toArray()
     return [(f, float(v)) for f, v in zip(features, imp)]
+
+
+def score_with_pipeline(records: DataFrame, transform, model, features: list[str], version: str | None = None,
+                        model_type: str | None = None, key: str = "stay_id", high: float = 0.20,
+                        medium: float = 0.10) -> DataFrame:
+    """Raw records -> fitted preprocessing -> MLlib model -> score (4 dp), tier and alert.
+
+    ``transform`` is a fitted preprocessing state with ``transform_wide``; a record whose
+    inputs give no usable score keeps its key with an error and NULL results."""
+    from riskflow.functions.columns import risk_level
+    wide = transform.transform_wide(records, features, keep=(key,))
+    scored = positive_score(model, wide.withColumn("label", F.lit(0)), features, key)
+    p = F.col("pred_proba")
+    bad = p.isNull() | F.isnan(p)
+    lvl = risk_level(F.when(~bad, p), high, medium)
+    return scored.select(key, F.when(~bad, F.round(p, 4)).alias("risk_score"), lvl.alias("risk_level"),
+                         F.when(~bad, lvl == "HIGH").alias("alert"),
+                         F.lit(version).cast("string").alias("model_version"),
+                         F.lit(model_type).cast("string").alias("model_type"),
+                         F.when(bad, F.lit("model gave no probability")).alias("error"))

@@ -123,3 +123,19 @@ def test_stream_rate_and_quantiles_equal_batch(spark):
         got = {r["quantile"]: r["value"] for r in M.bucket_quantiles(rows).collect()}
         assert q[start]["n"] == rows.count()
         assert q[start]["p50"] == pytest.approx(got[0.5]) and q[start]["p95"] == pytest.approx(got[0.95])
+
+
+def test_stream_drift_final_report_equals_batch(spark):
+    root = data_dir("sf0.01")
+    got = J.stream_drift(spark, root).first().asDict(recursive=True)
+    want = monitoring.drift_report(spark, root).first().asDict(recursive=True)
+    assert got == want
+
+
+def test_timeline_over_several_histories(spark):
+    from riskflow.operators import monitor as M
+    a = spark.createDataFrame([(2, "HIGH"), (1, "LOW")], "seq long, risk_level string")
+    b = spark.createDataFrame([(1, "HIGH")], "seq long, risk_level string")
+    rows = sorted(M.score_timeline(a, b).collect(), key=lambda r: r["index"])
+    assert [(r["seq"], r["risk_level"], r["index"], r["high_so_far"]) for r in rows] == \
+        [(1, "LOW", 1, 0), (2, "HIGH", 2, 1), (1, "HIGH", 3, 2)]

@@ -113,3 +113,18 @@ def test_read_log_text_keeps_line_order(spark, tmp_path):
     rows = read_log_text(spark, str(tmp_path)).orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(1, 9))
     assert [r["line"] for r in rows] == [f'{{"i": {i}}}' for i in range(8)]
+
+
+def test_pipeline_scoring_matches_model_probabilities(spark):
+    from riskflow.operators import models as MDL
+    from riskflow.plans.preprocessing import _fitted
+    from tests.conftest import data_dir
+    pp, fm = _fitted(spark, data_dir("sf0.01"))
+    wide = pp.transform_wide(fm)
+    fit = MDL.fit_logistic(wide.where("split = 'train'"), pp.kept)
+    got = {r["stay_id"]: r for r in MDL.score_with_pipeline(fm, pp, fit, pp.kept, "1", "logistic").collect()}
+    want = {r["stay_id"]: r["pred_proba"] for r in MDL.positive_score(fit, wide, pp.kept).collect()}
+    assert got.keys() == want.keys()
+    for k, p in want.items():
+        assert got[k]["risk_score"] == round(p, 4) and got[k]["error"] is None
+        assert got[k]["risk_level"] == ("HIGH" if p >= 0.2 else "MEDIUM" if p >= 0.1 else "LOW")
