@@ -246,3 +246,79 @@ def run_logistic_training(spark: SparkSession, root: str, out: str) -> float:
     spark.createDataFrame([(threshold, pp.kept)], "threshold double, features array<string>") \
         .coalesce(1).write.mode("overwrite").json(f"{out}/threshold")
     return threshold
+
+
+# Search spaces of the two boosted families, mapped onto GBTClassifier parameters
+# (leaf-count and L1/L2 ranges have no MLlib counterpart and are not searched).
+SEARCH_SPACES = {
+    "lightgbm": {"maxIter": ("int", 300, 1200), "stepSize": ("log", 0.01, 0.15), "maxDepth": ("int", 3, 10),
+                 "minInstancesPerNode": ("int", 10, 80), "subsamplingRate": ("uniform", 0.6, 1.0),
+                 "featureSubset": ("uniform", 0.6, 1.0)},
+    "xgboost": {"maxIter": ("int", 200, 1000), "stepSize": ("log", 0.01, 0.15), "maxDepth": ("int", 3, 8),
+                "minInstancesPerNode": ("int", 1, 20), "subsamplingRate": ("uniform", 0.6, 1.0),
+                "featureSubset": ("uniform", 0.5, 1.0)},
+}
+
+
+def oversampled_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42):
+    """Per fold: the oversampled training part and the real held-out part (both stored)."""
+    from pyspark.ml.functions import array_to_vector
+
+    from riskflow.functions.lineage import materialize
+    names, rows = train_vectors(spark, root)
+    folds = materialize(S.stratified_folds(rows, k=k, seed=seed))
+    out = []
+    for f in range(k):
+        fit_rows = SM.smote(folds.where(F.col("fold") != f).drop("fold"), seed=seed + f)
+        train = fit_rows.select("label", array_to_vector("features").alias("features"), F.lit(False).alias("is_val"))
+        held = folds.where(F.col("fold") == f).select("label", array_to_vector("features").alias("features"),
+                                                      F.lit(True).alias("is_val"))
+        both = materialize(train.unionByName(held))
+        out.append(both)
+    return names, out
+
+
+def hyperparameter_search(spark: SparkSession, root: str, trials: int = 25, k: int = 5, seed: int = 42,
+                          parallel: int = 4) -> DataFrame:
+    """Seeded random search per boosted family: each setting's score is the mean average
+    precision over stratified folds, each fold fitted on its oversampled training part and
+    early-stopped and scored on its real held-out part. Trials run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    from riskflow.operators.tuning import sample_settings
+    _, folds = oversampled_folds(spark, root, k, seed)
+
+    def evaluate(setting: dict) -> float:
+        params = dict(setting)
+        subset = params.pop("featureSubset")
+        aps = []
+        for f, data in enumerate(folds):
+            weighted = MD.with_balanced_weight(data.where(~F.col("is_val"))).unionByName(
+                data.where(F.col("is_val")).withColumn("w", F.lit(1.0)))
+            gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w",
+                                validationIndicatorCol="is_val", validationTol=MD.EARLY_STOP_TOL,
+                                featureSubsetStrategy=f"{subset:.3f}", seed=seed, **params)
+            model = gbt.fit(weighted)
+            held = data.where(F.col("is_val"))
+            s = model.transform(held).select(F.lit(f).alias("fold"), "label",
+                                             vector_to_array("probability")[1].alias("pred_proba"))
+            ap = V.average_precision(s, by=["fold"]).first()["ap"]
+            if ap is not None:
+                aps.append(ap)
+        return sum(aps) / len(aps) if aps else float("nan")
+
+    results = []
+    for fam, space in SEARCH_SPACES.items():
+        settings = sample_settings(space, trials, seed)
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            scores = list(pool.map(evaluate, settings))
+        rows = [(fam, i, {kk: str(v) for kk, v in s.items()}, None if sc != sc else float(sc))
+                for i, (s, sc) in enumerate(zip(settings, scores))]
+        valid = [r for r in rows if r[3] is not None]
+        best = max(valid, key=lambda r: (r[3], -r[1]))[1] if valid else None
+        results.extend((fam, i, p, sc, i == best) for fam, i, p, sc in rows)
+    return spark.createDataFrame(results, "family string, trial int, params map<string,string>, cv_ap double, "
+                                          "is_best boolean")
