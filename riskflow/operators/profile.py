@@ -172,8 +172,12 @@ def label_candidates(df: DataFrame, names=LABEL_NAMES, max_distinct: int = 5, fa
     """Value counts (NULL as its own value) of label-like columns."""
     cands = [c for c in df.columns if c.lower() in names]
     if not cands:
-        d = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns]).collect()[0]
-        cands = [c for c in df.columns if d[c] <= max_distinct][:fallback]
+        # Distinct values per column in long form: one shuffle on (column, value), with no
+        # per-column expansion of the rows.
+        entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in df.columns]
+        d = {r["feature"]: r["n"] for r in df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+             .distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+        cands = [c for c in df.columns if d.get(c, 0) <= max_distinct][:fallback]
     spark = df.sparkSession
     if not cands:
         return spark.createDataFrame([], "feature string, value string, count bigint")

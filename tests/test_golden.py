@@ -191,3 +191,12 @@ def test_ranked_quantiles_equal_buffered(spark):
     for k in ranked:
         assert ranked[k] == pytest.approx(buffered[k])
     assert ranked[("b", 0.99)] == pytest.approx(3.97) and ranked[("c", 0.5)] == 8.0
+
+
+def test_label_candidates_fallback(spark):
+    from riskflow.operators.profile import label_candidates
+    df = spark.createDataFrame([(i, i % 2, i % 7, None if i % 3 else 1) for i in range(20)],
+                               "id long, flag int, wide int, sparse int")
+    got = {(r["feature"], r["value"]): r["count"] for r in label_candidates(df).collect()}
+    assert {f for f, _ in got} == {"flag", "sparse"}
+    assert got[("sparse", None)] == 13 and got[("flag", "0")] == 10
