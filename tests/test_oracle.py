@@ -1,5 +1,7 @@
 """Each query with reference SQL gives the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from riskflow.plans import evaluation, extraction, scoring
@@ -31,7 +33,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("RISKFLOW_LARGE_TESTS") else []))
 def test_matches_sql(spark, name, sf):
     from tests.conftest import data_dir
     root = data_dir(sf)
