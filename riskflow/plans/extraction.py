@@ -256,3 +256,14 @@ def run_extraction(spark: SparkSession, root: str, out: str, fmt: str = "parquet
         write_versioned(df, out, name, fmt)
     return spark.read.parquet(f"{out}/08_feature_matrix_raw") if fmt == "parquet" else \
         spark.read.format("csv" if fmt == "csv" else "json").load(f"{out}/08_feature_matrix_raw")
+
+LOG1P_SKEWED_SQL = f"""
+WITH l AS ({HORIZON_LABELS_SQL}),
+c AS ({COHORT_SQL}),
+v AS ({VASOPRESSOR_FEATURES_SQL})
+SELECT l.stay_id,
+       ln(1 + CASE WHEN c.pre_icu_hours < 0 THEN 0 ELSE c.pre_icu_hours END) AS pre_icu_hours,
+       ln(1 + CASE WHEN c.los_days < 0 THEN 0 ELSE c.los_days END) AS los_days,
+       ln(1 + CASE WHEN v.vaso_max_rate < 0 THEN 0 ELSE v.vaso_max_rate END) AS vaso_max_rate
+FROM l JOIN c ON c.stay_id = l.stay_id JOIN v ON v.stay_id = l.stay_id
+"""

@@ -2,7 +2,9 @@
 
 from riskflow.plans import evaluation as V
 from riskflow.plans import extraction as E
+from riskflow.plans import preprocessing as PR
 from riskflow.plans import scoring as S
+from riskflow.plans import splits as SP
 
 ORACLE_SQL = {
     "icu_cohort": E.COHORT_SQL,
@@ -25,4 +27,9 @@ ORACLE_SQL = {
     "model_promotion_job": V.MODEL_PROMOTION_JOB_SQL,
     "prediction_export_job": V.PREDICTION_EXPORT_JOB_SQL,
     "model_importance": S.MODEL_IMPORTANCE_SQL,
+    "log1p_skewed": E.LOG1P_SKEWED_SQL,
+    "temporal_split": SP.TEMPORAL_SPLIT_SQL,
+    "class_balance": SP.CLASS_BALANCE_SQL,
+    "class_weights": SP.CLASS_WEIGHTS_SQL,
+    "winsorize_upper": PR.WINSORIZE_UPPER_SQL,
 }

@@ -150,3 +150,22 @@ def run_preprocessing(spark: SparkSession, root: str, out: str) -> PP.Preprocess
     model.save(spark, f"{out}/state")
     store_matrix(materialize(model.transform_long(fm)), model.kept, out)
     return model
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _winsorize_sql() -> str:
+    from riskflow.plans.extraction import VASOPRESSOR_FEATURES_SQL
+    from riskflow.plans.splits import _split_sql
+    return f"""
+WITH s AS ({_split_sql()}),
+v AS ({VASOPRESSOR_FEATURES_SQL}),
+j AS (SELECT s.stay_id, s.split, v.vaso_max_rate FROM s JOIN v ON v.stay_id = s.stay_id),
+cap AS (SELECT quantile_cont(vaso_max_rate, 0.99) AS cap FROM j WHERE split = 'train' AND vaso_max_rate IS NOT NULL)
+SELECT j.stay_id, j.split, j.vaso_max_rate,
+       CASE WHEN j.vaso_max_rate > cap.cap THEN cap.cap ELSE j.vaso_max_rate END AS vaso_max_rate_capped, cap.cap
+FROM j, cap
+"""
+
+
+WINSORIZE_UPPER_SQL = _winsorize_sql()

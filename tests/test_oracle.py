@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskflow.plans import evaluation, extraction, scoring
+from riskflow.plans import evaluation, extraction, preprocessing, scoring, splits
 from riskflow.plans.oracle import ORACLE_SQL
 from tests.helpers import assert_same_rows, duck, spark_rows, sql_rows
 
@@ -29,6 +29,11 @@ QUERIES = {
     "model_promotion_job": evaluation.model_promotion_job,
     "prediction_export_job": evaluation.prediction_export_job,
     "model_importance": scoring.model_importance,
+    "log1p_skewed": extraction.log1p_skewed,
+    "temporal_split": splits.temporal_split,
+    "class_balance": splits.class_balance,
+    "class_weights": splits.class_weights,
+    "winsorize_upper": preprocessing.winsorize_upper,
 }
 
 
