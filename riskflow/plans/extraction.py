@@ -267,3 +267,37 @@ SELECT l.stay_id,
        ln(1 + CASE WHEN v.vaso_max_rate < 0 THEN 0 ELSE v.vaso_max_rate END) AS vaso_max_rate
 FROM l JOIN c ON c.stay_id = l.stay_id JOIN v ON v.stay_id = l.stay_id
 """
+
+_VITAL_IDS = ", ".join(str(k) for k in presets.VITAL_ITEMS)
+_VITAL_NAME = " ".join(f"WHEN {k} THEN '{v}'" for k, v in presets.VITAL_ITEMS.items())
+_VITAL_CLIP = " ".join(f"WHEN '{n}' THEN greatest(least(v0, {hi}), {lo})" for n, (lo, hi) in presets.CLIP_RANGES.items())
+_VITAL_COLS = ",\n       ".join(
+    [f"max({s}) FILTER (WHERE vital = '{v}') AS {v}_{s}" for s in presets.VITAL_STATS for v in presets.VITALS]
+    + [f"CASE WHEN max(mean) FILTER (WHERE vital = '{v}') IS NULL THEN 1 ELSE 0 END AS {v}_was_missing"
+       for v in presets.VITALS])
+
+VITAL_FEATURES_SQL = f"""
+WITH c AS ({COHORT_SQL}),
+ev AS (SELECT c.stay_id, e.charttime, CASE e.itemid {_VITAL_NAME} END AS raw_name, e.valuenum
+       FROM chartevents e JOIN c ON e.stay_id = c.stay_id
+       WHERE e.itemid IN ({_VITAL_IDS}) AND e.valuenum IS NOT NULL
+         AND e.charttime >= c.intime AND e.charttime <= c.obs_end),
+n AS (SELECT stay_id, charttime, CASE WHEN raw_name = 'temp_f' THEN 'temp_c' ELSE raw_name END AS vital,
+             CASE WHEN raw_name = 'temp_f' THEN (valuenum - 32.0) * 5.0 / 9.0 ELSE valuenum END AS v0 FROM ev),
+k AS (SELECT stay_id, charttime, vital, CASE vital {_VITAL_CLIP} ELSE v0 END AS v FROM n),
+o AS (SELECT *, row_number() OVER (PARTITION BY stay_id, vital ORDER BY charttime, v) AS r_first,
+                row_number() OVER (PARTITION BY stay_id, vital ORDER BY charttime DESC, v DESC) AS r_last FROM k),
+s AS (SELECT stay_id, vital, avg(v) AS mean, min(v) AS min, max(v) AS max, stddev_samp(v) AS std,
+             max(v) FILTER (WHERE r_first = 1) AS first, max(v) FILTER (WHERE r_last = 1) AS last,
+             max(v) FILTER (WHERE r_last = 1) - max(v) FILTER (WHERE r_first = 1) AS delta,
+             count(*) AS n_obs
+      FROM o GROUP BY stay_id, vital)
+SELECT c.stay_id,
+       {_VITAL_COLS}
+FROM c LEFT JOIN s ON s.stay_id = c.stay_id
+GROUP BY c.stay_id
+"""
+
+GCS_TOTAL_SQL = f"""
+SELECT stay_id, gcs_eye_mean + gcs_motor_mean + gcs_verb_mean AS gcs_total_mean FROM ({VITAL_FEATURES_SQL})
+"""

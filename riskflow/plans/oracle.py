@@ -28,6 +28,8 @@ ORACLE_SQL = {
     "prediction_export_job": V.PREDICTION_EXPORT_JOB_SQL,
     "model_importance": S.MODEL_IMPORTANCE_SQL,
     "log1p_skewed": E.LOG1P_SKEWED_SQL,
+    "vital_features": E.VITAL_FEATURES_SQL,
+    "gcs_total": E.GCS_TOTAL_SQL,
     "temporal_split": SP.TEMPORAL_SPLIT_SQL,
     "class_balance": SP.CLASS_BALANCE_SQL,
     "class_weights": SP.CLASS_WEIGHTS_SQL,
