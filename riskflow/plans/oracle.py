@@ -2,6 +2,7 @@
 
 from riskflow.plans import evaluation as V
 from riskflow.plans import extraction as E
+from riskflow.plans import monitoring as MO
 from riskflow.plans import preprocessing as PR
 from riskflow.plans import scoring as S
 from riskflow.plans import splits as SP
@@ -34,4 +35,9 @@ ORACLE_SQL = {
     "class_balance": SP.CLASS_BALANCE_SQL,
     "class_weights": SP.CLASS_WEIGHTS_SQL,
     "winsorize_upper": PR.WINSORIZE_UPPER_SQL,
+    "prediction_log_ingest_job": MO.ACCEPTED_LOG_SQL,
+    "recent_predictions": MO.RECENT_PREDICTIONS_SQL,
+    "score_timeline": MO.SCORE_TIMELINE_SQL,
+    "risk_summary": MO.RISK_SUMMARY_SQL,
+    "score_buckets": MO.SCORE_BUCKETS_SQL,
 }

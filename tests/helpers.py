@@ -40,6 +40,8 @@ def assert_same_rows(got, want, tol: float = 1e-6):
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):
+            if a == b:
+                continue
             if isinstance(a, float) and isinstance(b, (float, int)) and b is not None:
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             else:

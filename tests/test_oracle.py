@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskflow.plans import evaluation, extraction, preprocessing, scoring, splits
+from riskflow.plans import evaluation, extraction, monitoring, preprocessing, scoring, splits
 from riskflow.plans.oracle import ORACLE_SQL
 from tests.helpers import assert_same_rows, duck, spark_rows, sql_rows
 
@@ -36,6 +36,11 @@ QUERIES = {
     "class_balance": splits.class_balance,
     "class_weights": splits.class_weights,
     "winsorize_upper": preprocessing.winsorize_upper,
+    "prediction_log_ingest_job": monitoring.accepted_predictions,
+    "recent_predictions": monitoring.recent_predictions,
+    "score_timeline": monitoring.score_timeline,
+    "risk_summary": monitoring.risk_summary,
+    "score_buckets": monitoring.score_buckets,
 }
 
 
