@@ -162,7 +162,7 @@ class PreprocessModel:
         return cls(**json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "state string").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([(self.to_json(),)], "state string").coalesce(1).write.mode("errorifexists").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreprocessModel":

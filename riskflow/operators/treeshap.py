@@ -38,7 +38,7 @@ class Tree:
 
 def forest_trees(spark: SparkSession, model, folder: str) -> tuple[list[Tree], list[float]]:
     """Node arrays of every tree of a saved MLlib forest; leaf value = positive-class share."""
-    model.write().overwrite().save(folder)
+    model.write().save(folder)
     data = spark.read.parquet(f"{folder}/data").select(
         "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.impurityStats").alias("stats"),
         F.col("nodeData.leftChild").alias("l"), F.col("nodeData.rightChild").alias("r"),

@@ -70,7 +70,7 @@ def run_promotion(spark: SparkSession, root: str, registry_out: str) -> DataFram
     """Decide per model name and write the registry with the champion alias moved."""
     versions = Tables(spark, root).model_versions
     decisions = G.promotion_decisions(versions)
-    G.apply_promotion(versions, decisions).write.mode("overwrite").parquet(registry_out)
+    G.apply_promotion(versions, decisions).write.mode("errorifexists").parquet(registry_out)
     return decisions
 
 
@@ -87,7 +87,7 @@ def prediction_export_job(spark: SparkSession, root: str) -> DataFrame:
 def export_predictions(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the serving models' test labels and probabilities as Parquet."""
     df = prediction_export_job(spark, root)
-    df.write.mode("overwrite").parquet(out_path)
+    df.write.mode("errorifexists").parquet(out_path)
     return df
 
 

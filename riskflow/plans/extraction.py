@@ -239,7 +239,7 @@ FROM icustays
 def run_extraction(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Write every extraction stage (cohort, labelled cohort, feature blocks, matrix) as
     versioned datasets under ``out``; returns the stored feature matrix."""
-    from riskflow.sources.files import write_versioned
+    from riskflow.sources.files import read_latest, write_versioned
     t = Tables(spark, root)
     cohort = materialize(C.build_cohort(t.icustays, t.patients, t.admissions))
     stages = {
@@ -254,8 +254,7 @@ def run_extraction(spark: SparkSession, root: str, out: str, fmt: str = "parquet
     }
     for name, df in stages.items():
         write_versioned(df, out, name, fmt)
-    return spark.read.parquet(f"{out}/08_feature_matrix_raw") if fmt == "parquet" else \
-        spark.read.format("csv" if fmt == "csv" else "json").load(f"{out}/08_feature_matrix_raw")
+    return read_latest(spark, out, "08_feature_matrix_raw", fmt)
 
 LOG1P_SKEWED_SQL = f"""
 WITH l AS ({HORIZON_LABELS_SQL}),

@@ -128,9 +128,9 @@ def store_matrix(long: DataFrame, features: list[str], path: str) -> DataFrame:
     """Write the long matrix partitioned by split and the ordered (position, feature) list as
     CSV with a header; return the rows read back from storage."""
     spark = long.sparkSession
-    long.write.mode("overwrite").partitionBy("split").parquet(f"{path}/matrix")
+    long.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/matrix")
     spark.createDataFrame(list(enumerate(features)), "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/features")
+        .coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{path}/features")
     back = spark.read.parquet(f"{path}/matrix")
     return back.select("stay_id", "split", "label", "position", "feature", "value")
 

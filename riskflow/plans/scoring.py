@@ -150,7 +150,7 @@ def run_batch_scoring(spark: SparkSession, root: str, out_path: str, log_dir: st
     """Score every stay, write the results, append one log line per scored stay to the log
     dataset under ``log_dir`` and return the per-tier and per-version counters."""
     scored = scored_stays(spark, root)
-    scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(out_path)
+    scored.select(*SCORED_COLUMNS).write.mode("errorifexists").parquet(out_path)
     written = spark.read.parquet(out_path)
     append_log_lines(spark, root, log_dir)
     return written.where(F.col("error").isNull()).groupBy("model_version", "risk_level").count()

@@ -193,7 +193,7 @@ def preprocessing_job(spark: SparkSession, root: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "value"))).alias("__v"))
     # One row per stay: the list is bounded by the number of kept inputs.
     train = train.select("stay_id", "label", F.transform("__v", lambda e: e["value"]).alias("features"))
-    SM.smote(train).write.mode("overwrite").parquet(f"{out}/train_balanced")
+    SM.smote(train).write.mode("errorifexists").parquet(f"{out}/train_balanced")
     balanced = spark.read.parquet(f"{out}/train_balanced")
     parts = [
         matrix.groupBy(F.concat(F.lit("matrix/"), F.col("split")).alias("artifact"))
@@ -214,7 +214,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit the model families, evaluate them, and write the comparison table; returns it as
     read back from storage."""
     out = _run_root(spark, "training")
-    model_comparison(spark, root).write.mode("overwrite").parquet(f"{out}/comparison")
+    model_comparison(spark, root).write.mode("errorifexists").parquet(f"{out}/comparison")
     return spark.read.parquet(f"{out}/comparison")
 
 
@@ -242,9 +242,9 @@ def run_logistic_training(spark: SparkSession, root: str, out: str) -> float:
     val = MD.positive_score(fit, wide.where(F.col("split") == "val"), pp.kept) \
         .withColumns({"model_name": F.lit("logistic"), "model_version": F.lit(1)})
     threshold = V.threshold_at_recall(val).first()["threshold"]
-    fit.write().overwrite().save(f"{out}/model")
+    fit.write().save(f"{out}/model")
     spark.createDataFrame([(threshold, pp.kept)], "threshold double, features array<string>") \
-        .coalesce(1).write.mode("overwrite").json(f"{out}/threshold")
+        .coalesce(1).write.mode("errorifexists").json(f"{out}/threshold")
     return threshold
 
 

@@ -40,25 +40,35 @@ def scan_matching(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def write_versioned(df: DataFrame, base: str, name: str, fmt: str = "parquet",
                     run_ts: datetime | None = None) -> str:
-    """Write ``name_YYYYmmdd_HHMM`` and a stable ``name`` copy. The stable copy is written
-    from the stored snapshot, so the plan is not computed twice. Returns the snapshot path."""
+    """Write the snapshot ``name_YYYYmmdd_HHMM`` (snappy Parquet, CSV with header, or JSON
+    lines); existing data is never overwritten. The stable name resolves to the newest
+    snapshot through ``read_latest``. Returns the snapshot path."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {sorted(FORMATS)}")
-    spark = df.sparkSession
     stamp = (run_ts or datetime.now()).strftime("%Y%m%d_%H%M")
     snap = f"{base.rstrip('/')}/{name}_{stamp}"
-    stable = f"{base.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite").format(FORMATS[fmt])
-    reader = spark.read.format(FORMATS[fmt])
+    writer = df.write.mode("errorifexists").format(FORMATS[fmt])
     if fmt == "csv":
         writer = writer.option("header", True)
-        reader = reader.option("header", True).option("inferSchema", True)
     if fmt == "parquet":
         writer = writer.option("compression", "snappy")
     writer.save(snap)
-    stored = spark.read.parquet(snap) if fmt == "parquet" else reader.load(snap)
-    out = stored.write.mode("overwrite").format(FORMATS[fmt])
-    if fmt == "csv":
-        out = out.option("header", True)
-    out.save(stable)
     return snap
+
+
+def read_latest(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The newest ``name_YYYYmmdd_HHMM`` snapshot under ``base`` (the stable name)."""
+    path = find_latest(spark, base, name)
+    reader = spark.read.format(FORMATS[fmt])
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", True)
+    return reader.load(path)
+
+
+def find_latest(spark: SparkSession, base: str, name: str) -> str:
+    fs, root = _fs(spark, base)
+    snaps = sorted(st.getPath().toString() for st in fs.listStatus(root)
+                   if fnmatch.fnmatch(st.getPath().getName(), f"{name}_[0-9]*_[0-9]*"))
+    if not snaps:
+        raise FileNotFoundError(f"no snapshot of {name!r} under {base}")
+    return snaps[-1]

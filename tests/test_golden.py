@@ -1,4 +1,4 @@
-"""Small hand-built cases for boundaries, ties and NULLs."""
+"""Small hand-built cases for boundaries, ties and NULLs (all rows are made up for the tests)."""
 
 from datetime import datetime, timedelta
 

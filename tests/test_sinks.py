@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from riskflow.plans import preprocessing
-from riskflow.sources.files import find_matching, scan_matching, write_versioned
+from riskflow.sources.files import find_matching, read_latest, scan_matching, write_versioned
 from tests.conftest import data_dir
 
 
@@ -13,9 +13,13 @@ def test_write_versioned_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 0.5), (2, None, None)], "id long, s string, x double")
     snap = write_versioned(df, str(tmp_path), "t", "parquet", datetime(2026, 5, 28, 12, 47))
     assert snap.endswith("t_20260528_1247")
-    for path in (snap, str(tmp_path / "t")):
-        assert sorted(map(tuple, spark.read.parquet(path).collect()), key=repr) == \
-            sorted(map(tuple, df.collect()), key=repr)
+    newer = df.where("id = 1")
+    write_versioned(newer, str(tmp_path), "t", "parquet", datetime(2026, 5, 28, 13, 0))
+    assert sorted(map(tuple, spark.read.parquet(snap).collect()), key=repr) == \
+        sorted(map(tuple, df.collect()), key=repr)
+    assert [tuple(r) for r in read_latest(spark, str(tmp_path), "t").collect()] == [(1, "a", 0.5)]
+    with pytest.raises(Exception):
+        write_versioned(df, str(tmp_path), "t", "parquet", datetime(2026, 5, 28, 12, 47))
     with pytest.raises(ValueError):
         write_versioned(df, str(tmp_path), "t", "xlsx")
 
