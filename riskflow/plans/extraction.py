@@ -17,9 +17,11 @@ from riskflow.sources.tables import Tables
 
 
 def icu_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """One row per ICU stay lasting at least a day, with patient, admission and window facts."""
+    """One row per ICU stay lasting at least a day, with patient, admission and window facts.
+
+    Every feature block starts from the cohort, so it is checkpointed once per session."""
     t = Tables(spark, root)
-    return C.build_cohort(t.icustays, t.patients, t.admissions)
+    return reuse(spark, ("icu_cohort", root), lambda: C.build_cohort(t.icustays, t.patients, t.admissions))
 
 
 def horizon_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +79,8 @@ def build_feature_matrix(t: Tables) -> DataFrame:
     left joins on stay_id share one hash partitioning.
     """
     # The cohort feeds the labels and every block: materialise it once.
-    cohort = materialize(C.build_cohort(t.icustays, t.patients, t.admissions))
+    cohort = reuse(t.spark, ("icu_cohort", t.root),
+                   lambda: C.build_cohort(t.icustays, t.patients, t.admissions))
     labelled = C.horizon_labels(cohort, t.inputevents, t.procedureevents)
     spine = labelled.select("stay_id", "intime", "label")
     blocks = [
