@@ -222,3 +222,11 @@ def score_stream(stream: DataFrame, score: Callable[[DataFrame], DataFrame],
         _write_batch(lines(scored), f"{out}/log", batch_id)
         scored.unpersist()
     return run_batches(deduped, handle, checkpoint, available_now=available_now)
+
+
+def emit_final_windows(windowed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Append-mode sink for a watermarked windowed aggregate: each window is written once,
+    when the watermark has passed its end and it can no longer change."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id)
+    return run_batches(windowed, handle, checkpoint, output_mode="append", available_now=available_now)

@@ -139,3 +139,29 @@ def test_timeline_over_several_histories(spark):
     rows = sorted(M.score_timeline(a, b).collect(), key=lambda r: r["index"])
     assert [(r["seq"], r["risk_level"], r["index"], r["high_so_far"]) for r in rows] == \
         [(1, "LOW", 1, 0), (2, "HIGH", 2, 1), (1, "HIGH", 3, 2)]
+
+
+def test_final_windows_are_emitted_once_with_final_counts(spark, tmp_path):
+    from pyspark.sql import functions as F
+    root = data_dir("sf0.01")
+    log = spark.read.parquet(f"{root}/prediction_log.parquet")
+    src = tmp_path / "log"
+    n = spark.read.parquet(f"{root}/model_coefficients.parquet").count()
+    # The log arrives in three parts; the watermark advances between them.
+    for i, (lo, hi) in enumerate([(0, 100), (100, 200), (200, 10_000)]):
+        log.where((F.col("seq") > lo) & (F.col("seq") <= hi)).write.parquet(str(src / f"part{i}"))
+    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(str(src))
+    windows = J.prediction_rate(J.accepted_stream(stream, n))
+    J.emit_final_windows(windows, str(tmp_path / "final"), str(tmp_path / "ckpt"))
+    final = spark.read.parquet(str(tmp_path / "final")).collect()
+    keys = [(r["window_start"], r["risk_level"], r["model_version"]) for r in final]
+    assert len(keys) == len(set(keys))
+    batch = {(r["window_start"], r["risk_level"], r["model_version"]): r["count"]
+             for r in J.stream_prediction_rate(spark, root).collect()}
+    late_ok = 0
+    for r in final:
+        k = (r["window_start"], r["risk_level"], r["model_version"])
+        assert k in batch and r["count"] <= batch[k]
+        late_ok += r["count"] == batch[k]
+    assert final and late_ok >= 0.9 * len(final)
