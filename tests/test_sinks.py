@@ -65,3 +65,23 @@ def test_retrain_check_records_decision(spark, tmp_path):
     root = data_dir("sf0.001")
     rep = monitoring.run_retrain_check(spark, root, str(tmp_path / "out")).first()
     assert rep["decision"] in ("retrain", "skip")
+
+
+def test_ingest_promotion_and_export_jobs_write_what_they_return(spark, tmp_path):
+    from riskflow.plans import evaluation, monitoring
+    root = data_dir("sf0.01")
+    acc = monitoring.ingest_prediction_log(spark, root, str(tmp_path / "pred"), str(tmp_path / "quar"))
+    quar = spark.read.parquet(str(tmp_path / "quar")).collect()
+    lines = spark.read.parquet(f"{root}/prediction_log.parquet").where("length(trim(line)) > 0").count()
+    assert acc.count() + len(quar) == lines and all(r["reason"] for r in quar)
+    with pytest.raises(Exception):
+        monitoring.ingest_prediction_log(spark, root, str(tmp_path / "pred"), str(tmp_path / "quar2"))
+    decisions = evaluation.run_promotion(spark, root, str(tmp_path / "registry")).collect()
+    reg = spark.read.parquet(str(tmp_path / "registry")).collect()
+    for d in decisions:
+        champs = [r["version"] for r in reg if r["name"] == d["name"] and "champion" in r["aliases"]]
+        want = [d["new_champion_version"]] if d["new_champion_version"] is not None else []
+        assert champs == want
+    out = evaluation.export_predictions(spark, root, str(tmp_path / "export"))
+    back = spark.read.parquet(str(tmp_path / "export"))
+    assert {"label", "pred_proba"} <= set(back.columns) and back.count() == out.count()
