@@ -165,3 +165,14 @@ def test_final_windows_are_emitted_once_with_final_counts(spark, tmp_path):
         assert k in batch and r["count"] <= batch[k]
         late_ok += r["count"] == batch[k]
     assert final and late_ok >= 0.9 * len(final)
+
+
+def test_stream_running_metrics_equal_batch(spark):
+    root = data_dir("odd")
+    got = {(r["model_name"], r["model_version"]): r.asDict() for r in J.stream_running_metrics(spark, root).collect()}
+    batch = J.with_rates(J.running_metrics(spark.read.parquet(f"{root}/holdout_scores.parquet"))).collect()
+    want = {(r["model_name"], r["model_version"]): r.asDict() for r in batch}
+    assert got.keys() == want.keys()
+    for k in want:
+        for c, v in want[k].items():
+            assert got[k][c] == pytest.approx(v) if isinstance(v, float) else got[k][c] == v
