@@ -56,7 +56,8 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 class Words(NamedTuple):
     """The words of consecutive texts. ``bounds[i]:bounds[i + 1]`` are the words of text i;
-    ``first`` and ``end`` are byte positions in ``data``; ``hashes`` identify the words."""
+    ``first`` and ``end`` are byte positions in ``data``; ``hashes`` identify the words, lower-cased if
+    that was asked for, while ``data`` holds the texts as they are."""
     data: np.ndarray
     offsets: np.ndarray
     bounds: np.ndarray
@@ -90,8 +91,6 @@ def split(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = F
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower: bool) -> Words:
-    if lower:
-        data = LOWER[data]
     inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -104,7 +103,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower:
     first, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if len(first):
         up, down = powers(_BASE, len(data))
-        values = _BYTE_VALUE[data]
+        values = _BYTE_VALUE[LOWER[data] if lower else data]
         values *= inside
         values *= up[:len(data)]
         hashes = mix(np.add.reduceat(values, first) * down[first])
