@@ -58,7 +58,8 @@ def with_views(docs: DataFrame) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: str, name: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=40, regParam=0.002, probabilityCol=f"{name}_probability",
+    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=20, regParam=0.002,
+                              probabilityCol=f"{name}_probability",
                               rawPredictionCol=f"{name}_raw", predictionCol=f"{name}_prediction").fit(rows)
 
 
@@ -88,7 +89,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sampled = _number() < int(part * _BUCKETS)
     good = labels.where(sampled & F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")).alias("good"))
-    sample = store(with_views(docs.where(sampled)).join(good, "doc_id", "left"), "quality-sample")
+    # The sample is small at any size of the corpus: few partitions keep the many short fitting jobs quick.
+    sample = store(with_views(docs.where(sampled)).join(good, "doc_id", "left"), "quality-sample").coalesce(8)
     # Of every five labelled documents one is kept for calibration.
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     labelled, calibration = sample.where(F.col("good").isNotNull() & ~held_out), sample.where(F.col("good").isNotNull() & held_out)

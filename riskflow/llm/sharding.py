@@ -115,6 +115,8 @@ def _piece_of(key: Column, splitters: list[int], pieces: int) -> Column:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document under ``root``, with its size and a checksum of its text."""
-    sharded = shard_documents(read_table(spark, root, "documents"))
-    return sharded.select("doc_id", text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    # Both figures are taken before the rows move, so that the texts need not.
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shard_documents(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                        F.lit(None).cast("int").alias("grown_shard"))
