@@ -5,7 +5,8 @@ units after a number become typed placeholders, everything else is lower-cased.
 words are joined by hash. Of a document's runs only those take part that are smallest among their
 neighbours, which picks the same runs wherever the same passage stands. Matches in one alignment of
 document and item are then put together. The alignment counts if it covers enough of the item, and if the
-slots agree: one name or number of the item stands for one of the document throughout.
+slots agree: one name or number of the item stands for one of the document throughout. The runs taken overlap,
+so that this covers all slots but those in up to five words at either end of a passage.
 """
 
 from __future__ import annotations
