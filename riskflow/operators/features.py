@@ -15,20 +15,14 @@ from riskflow import presets
 from riskflow.functions.columns import between_closed, clamp, literal_map
 
 
-# A spine (one row per stay, a few narrow columns) up to this many rows is broadcast to the
-# event scan, so the large event table is never shuffled for the interval join. Above it the
-# join is a sort-merge join and AQE splits partitions of hot keys (a stay with a large share
-# of the events) on the event side.
-BROADCAST_SPINE_ROWS = 5_000_000
-
-
 def window_events(events: DataFrame, cohort: DataFrame, key: str, ts: str,
-                  cohort_cols: tuple[str, ...] = ("stay_id", "intime", "obs_end"),
-                  broadcast_rows: int = BROADCAST_SPINE_ROWS) -> DataFrame:
-    """Interval join: events of the same key whose time lies in [intime, obs_end]."""
+                  cohort_cols: tuple[str, ...] = ("stay_id", "intime", "obs_end")) -> DataFrame:
+    """Interval join: events of the same key whose time lies in [intime, obs_end].
+
+    The cohort side has one row per stay. Spark broadcasts it if it is small enough, and otherwise
+    splits the events of a stay that holds a large share of them.
+    """
     spine = cohort.select(*dict.fromkeys([key, *cohort_cols]))
-    if spine.count() <= broadcast_rows:
-        spine = F.broadcast(spine)
     return events.join(spine, key, "inner").where(between_closed(ts, "intime", "obs_end"))
 
 

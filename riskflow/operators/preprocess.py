@@ -112,7 +112,7 @@ class PreprocessModel:
     roles: dict[str, str]
     cap: float | None
     fill: dict[str, float | None]
-    means: dict[str, float] = field(default_factory=dict)
+    means: dict[str, float | None] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
     ordered: list[str] = field(default_factory=list)
     variances: dict[str, float | None] = field(default_factory=dict)
@@ -138,7 +138,7 @@ class PreprocessModel:
     def standardized(self, c: str) -> Column:
         x = self.imputed(c)
         if self.roles[c] in ("continuous", "skewed"):
-            return (x - F.lit(self.means[c])) / F.lit(self.scales[c])
+            return (x - F.lit(self.means[c] or 0.0)) / F.lit(self.scales[c])
         return x
 
     def transform_wide(self, df: DataFrame, cols: list[str] | None = None, keep=("stay_id", "split", "label")) -> DataFrame:
@@ -202,7 +202,7 @@ def fit(df: DataFrame, train_filter: Column, var_threshold: float = 0.01,
             F.avg(v).alias("m"), F.stddev_pop(v).alias("s")])}
         for c in scaled:
             m, s = (st[c]["m"], st[c]["s"]) if c in st else (None, None)
-            model.means[c] = float(m) if m is not None else 0.0
+            model.means[c] = float(m) if m is not None else None
             model.scales[c] = float(s) if s not in (None, 0.0) and s == s else 1.0
     model.ordered = [c for r in ROLE_ORDER for c in cols if model.roles[c] == r]
     wide = train.select(*[model.standardized(c).alias(c) for c in model.ordered])

@@ -167,7 +167,8 @@ def appended_log(spark: SparkSession, root: str, ts: float | None = None) -> Dat
     return log.unionByName(new)
 
 
-def _versions(spark: SparkSession, log_dir: str) -> list[int]:
+def _versions(spark: SparkSession, log_dir: str, finished: bool = True) -> list[int]:
+    """Version numbers under ``log_dir``; with ``finished`` only those with a success marker."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(log_dir)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
@@ -175,7 +176,8 @@ def _versions(spark: SparkSession, log_dir: str) -> list[int]:
     out = []
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        marker = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if name.startswith("version=") and (not finished or fs.exists(marker)):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -189,14 +191,15 @@ def current_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
 def append_log_lines(spark: SparkSession, root: str, log_dir: str, ts: float | None = None) -> int:
     """Append one line per scored stay to the log dataset under ``log_dir`` and keep only its
     latest RECENT_ROWS lines. Each append writes a complete new version; readers take the
-    newest version with a success marker, so an interrupted append is never seen."""
+    newest version with a success marker, so an interrupted append is never seen. Its number is
+    not used again, so the next append succeeds."""
     base = current_log(spark, log_dir)
     log = base if base is not None else Tables(spark, root).prediction_log.select("seq", "line")
     last = log.agg(F.max("seq")).collect()[0][0] or 0
     lines = log_lines(scored_stays(spark, root), time.time() if ts is None else ts)
     new = global_rank(lines, ["stay_id"], "__i").select((F.col("__i") + F.lit(last)).alias("seq"), "line")
     keep = log.unionByName(new).orderBy(F.col("seq").desc()).limit(RECENT_ROWS)
-    versions = _versions(spark, log_dir)
+    versions = _versions(spark, log_dir, finished=False)
     nxt = (versions[-1] + 1) if versions else 0
     keep.write.mode("errorifexists").parquet(f"{log_dir}/version={nxt}")
     return nxt

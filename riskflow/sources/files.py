@@ -66,9 +66,12 @@ def read_latest(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 
 def find_latest(spark: SparkSession, base: str, name: str) -> str:
+    """Path of the newest finished snapshot; one that an interrupted write left behind has no success marker."""
     fs, root = _fs(spark, base)
+    marker = spark._jvm.org.apache.hadoop.fs.Path
     snaps = sorted(st.getPath().toString() for st in fs.listStatus(root)
-                   if fnmatch.fnmatch(st.getPath().getName(), f"{name}_[0-9]*_[0-9]*"))
+                   if fnmatch.fnmatch(st.getPath().getName(), f"{name}_[0-9]*_[0-9]*")
+                   and fs.exists(marker(st.getPath(), "_SUCCESS")))
     if not snaps:
-        raise FileNotFoundError(f"no snapshot of {name!r} under {base}")
+        raise FileNotFoundError(f"no finished snapshot of {name!r} under {base}")
     return snaps[-1]

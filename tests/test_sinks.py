@@ -1,6 +1,7 @@
 """Sinks round-trip exactly."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,20 @@ def test_matrix_store_round_trip(spark, tmp_path):
     assert [r["feature"] for r in sorted(feats, key=lambda r: int(r["position"]))] == model.kept
 
 
+def test_interrupted_writes_are_passed_over(spark, tmp_path):
+    from riskflow.plans import scoring
+    write_versioned(spark.range(5), str(tmp_path), "t", run_ts=datetime(2026, 1, 1))
+    unfinished = write_versioned(spark.range(2), str(tmp_path), "t", run_ts=datetime(2026, 1, 2))
+    (Path(unfinished) / "_SUCCESS").unlink()
+    assert read_latest(spark, str(tmp_path), "t").count() == 5
+    log_dir = tmp_path / "log"
+    assert scoring.append_log_lines(spark, data_dir("sf0.001"), str(log_dir), ts=1.0) == 0
+    before = scoring.current_log(spark, str(log_dir)).count()
+    (log_dir / "version=1").mkdir()
+    assert scoring.append_log_lines(spark, data_dir("sf0.001"), str(log_dir), ts=2.0) == 2
+    assert scoring.current_log(spark, str(log_dir)).count() > before
+
+
 def test_log_append_versions_and_retention(spark, tmp_path):
     from riskflow.plans import scoring
     root = data_dir("sf0.01")
