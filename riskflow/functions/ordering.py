@@ -1,106 +1,51 @@
 """Global order without a single-partition window.
 
-A window with no partition key runs on one task. ``global_rank`` instead:
-
-1. samples the sort keys once and freezes range cut points on the *composite* key, so a
-   value that holds a large share of rows is still split by the tie-breaking columns;
-2. assigns each row a bucket with a binary-search expression over the frozen cut points
-   (deterministic, so a lost task recomputes the same bucket);
-3. counts rows (and any running-sum columns) per bucket, a table sized by the number of
-   buckets, and turns them into offsets that are broadcast back;
-4. numbers rows with a window partitioned by bucket, plus the bucket offset.
-
-The sort keys must be non-NULL and, together, unique.
+A window with no partition key runs on one task. ``global_rank`` instead range-partitions the
+rows on the *composite* key, so a value that holds a large share of rows is still split by the
+tie-breaking columns, and numbers them per range. Counts per range, a table sized by the number
+of partitions, then shift each range to its place. Spark chooses the number of ranges: the
+session's shuffle partitions, merged where they are small.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 40
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    if isinstance(dtype, T.TimestampType):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp")
-    return F.lit(value).cast(dtype)
-
 
-def _bucket_expr(key: Column, cuts: list[Column]) -> Column:
-    """Index of the bucket holding ``key``: number of cut points <= key (binary search)."""
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= cuts[mid - 1], node(mid, hi)).otherwise(node(lo, mid - 1))
-    return node(0, len(cuts))
+from riskflow.functions.stages import store
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "position",
                 running: dict[str, Column] | None = None, partition_by: list[str] | None = None,
-                rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Add a 1-based position in ascending ``order_cols`` order, and optionally running sums
     (inclusive) of the given numeric expressions in that order.
 
-    ``partition_by`` names low-cardinality groups (a label, a split) that are ranked
-    separately; the buckets still split each group, so no group lands in one task.
+    ``partition_by`` names groups (a label, a split) that are ranked separately; the ranges
+    still split each group, so no group lands in one task. Rows with equal ``order_cols`` are
+    numbered in any order. ``ranges`` fixes the number of ranges.
     """
     running = running or {}
     part = list(partition_by or [])
-    schema = {f.name: f.dataType for f in df.schema.fields}
-    keyed = df.withColumns({f"__run_{k}": v for k, v in running.items()})
-    n = keyed.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    if buckets > 1:
-        frac = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n, 1))
-        sample = sorted(tuple(r) for r in keyed.select(*order_cols).sample(False, frac, seed).collect())
-        step = len(sample) / buckets
-        cut_rows = sorted({sample[int(i * step)] for i in range(1, buckets)} - {sample[0]}) if sample else []
-        cuts = [F.struct(*[_literal(v, schema[c]).alias(c) for v, c in zip(row, order_cols)])
-                for row in cut_rows]
-        key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-        bucket = _bucket_expr(key, cuts) if cuts else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("__bucket", bucket.cast("int"))
-    run_names = [f"__run_{k}" for k in running]
-    w = Window.partitionBy(*part, "__bucket").orderBy(*order_cols)
-    if buckets == 1 and not part:
-        out = keyed.withColumn(rank_col, F.row_number().over(w).cast("long"))
-        wr = w.rowsBetween(Window.unboundedPreceding, 0)
-        out = out.withColumns({k: F.sum(f"__run_{k}").over(wr) for k in running})
-        return out.drop("__bucket", *run_names)
-    totals = keyed.groupBy(*part, "__bucket").agg(F.count(F.lit(1)).alias("__n"),
-                                                  *[F.sum(c).alias(c) for c in run_names]).collect()
-    rows = []
-    groups: dict[tuple, list] = {}
-    for r in totals:
-        groups.setdefault(tuple(r[c] for c in part), []).append(r)
-    for g, rs in groups.items():
-        rs = sorted(rs, key=lambda r: r["__bucket"])
-        offs = [0, *accumulate(r["__n"] for r in rs)][:-1]
-        run_offs = {c: [0, *accumulate((r[c] or 0) for r in rs)][:-1] for c in run_names}
-        for i, r in enumerate(rs):
-            rows.append((*g, r["__bucket"], offs[i], *[run_offs[c][i] for c in run_names]))
-    spark = df.sparkSession
-    off_schema = T.StructType([T.StructField(c, keyed.schema[c].dataType) for c in part]
-                              + [T.StructField("__bucket", T.IntegerType()),
-                                 T.StructField("__off", T.LongType())]
-                              + [T.StructField(f"__o{c}", keyed.schema[c].dataType) for c in run_names])
-    off_df = spark.createDataFrame(rows, off_schema)
-    # One row per group and bucket (groups are few, buckets at most MAX_BUCKETS): safe to broadcast.
-    j = keyed.join(F.broadcast(off_df), [*part, "__bucket"], "inner")
-    wr = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = j.withColumn(rank_col, (F.row_number().over(w) + F.col("__off")).cast("long"))
-    out = out.withColumns({k: F.sum(f"__run_{k}").over(wr) + F.col(f"__o__run_{k}") for k in running})
-    drop = ["__bucket", "__off", *run_names, *[f"__o{c}" for c in run_names]]
-    return out.drop(*drop)
+    by_key = [*part, *order_cols]
+    ranged = df.repartitionByRange(*by_key) if ranges is None else df.repartitionByRange(ranges, *by_key)
+    in_range = Window.partitionBy(*part, "__range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__range", F.spark_partition_id()).withColumns(
+        {rank_col: F.count(F.lit(1)).over(in_range), **{k: F.sum(v).over(in_range) for k, v in running.items()}})
+    # Stored, because the ranges of a second run may be cut elsewhere.
+    local = store(local, "ranked")
+
+    totals = [rank_col, *running]
+    # In a running sum the row with the highest position holds the total of its range.
+    ends = local.groupBy(*part, "__range").agg(F.max_by(F.struct(*totals), rank_col).alias("__end"))
+    earlier = Window.partitionBy(*part).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ends.select(F.col("__range").alias("__r"), *[F.col(c).alias(f"__p{i}") for i, c in enumerate(part)],
+                         *[F.coalesce(F.sum(f"__end.{c}").over(earlier), F.lit(0)).alias(f"__s{i}")
+                           for i, c in enumerate(totals)])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__p{i}")) for i, c in enumerate(part)],
+                  F.col("__range") == F.col("__r"))
+    return local.join(shifts, same).select(
+        *[c for c in df.columns if c not in totals],
+        *[(F.col(c) + F.col(f"__s{i}")).alias(c) for i, c in enumerate(totals)])

@@ -1,54 +1,38 @@
 """Exact quantiles by rank, distributed.
 
-``percentile`` keeps every distinct value of a group in one buffer. Here values are ranked
-within each group with ``global_rank`` (bucketed on the value, offsets per group), and only
-the two order statistics around each requested position are kept, then interpolated
-linearly: position q * (m - 1) in the sorted non-NULL values, 0-based.
+``percentile`` keeps every distinct value of a group in one buffer. Here each distinct value is
+one row with its count, so a value that most rows share costs no more than a rare one, and a
+running count over value ranges tells which positions it fills.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.ordering import global_rank
 
 
-# Up to this many values in total, Spark's exact ``percentile`` aggregate (which buffers the
-# distinct values of each group) is used in one pass; above it, values are ranked.
-BUFFERED_VALUES = 2_000_000
-
-
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
-                    buffered_values: int = BUFFERED_VALUES) -> DataFrame:
-    """(group, q, quantile) for every group with at least one non-NULL value."""
-    vals = long.select(group, value).where(F.col(value).isNotNull() & ~F.isnan(value))
-    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("m")).collect()
-    if sum(r["m"] for r in counts) <= buffered_values:
-        pct = vals.groupBy(group).agg(F.percentile(F.col(value), [float(q) for q in qs]).alias("__p"))
-        return pct.select(group, F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
-                                                      F.col("__p").alias("quantile"))))
-    need = []
-    for r in counts:
-        m = r["m"]
-        for q in qs:
-            pos = q * (m - 1)
-            lo = math.floor(pos)
-            hi = min(lo + 1, m - 1)
-            need.append((r[group], float(q), lo + 1, hi + 1, pos - lo))
-    spark = long.sparkSession
-    if not need:
-        return spark.createDataFrame([], f"{group} {long.schema[group].dataType.simpleString()}, q double, quantile double")
-    wanted = spark.createDataFrame(need, [group, "q", "lo", "hi", "frac"]) \
-        .withColumn(group, F.col(group).cast(long.schema[group].dataType))
-    ranked = global_rank(vals, [value], "__r", partition_by=[group])
-    positions = wanted.select(group, F.explode(F.array("lo", "hi")).alias("__r")).distinct()
-    # One row per group and requested position: sized by groups x quantiles.
-    picked = ranked.join(F.broadcast(positions), [group, "__r"]).groupBy(group, "__r") \
-        .agg(F.first(value).alias("__v"))
-    lo = picked.select(group, F.col("__r").alias("lo"), F.col("__v").alias("v_lo"))
-    hi = picked.select(group, F.col("__r").alias("hi"), F.col("__v").alias("v_hi"))
-    j = wanted.join(lo, [group, "lo"]).join(hi, [group, "hi"])
-    return j.select(group, "q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+                    ranges: int | None = None) -> DataFrame:
+    """(group, q, quantile) for every group with at least one value that is neither NULL nor NaN.
+
+    A quantile is interpolated linearly at position q * (m - 1) of the m sorted values, from 0.
+    """
+    counts = long.select(group, F.col(value).cast("double").alias("__v")) \
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v")).groupBy(group, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = global_rank(counts, ["__v"], "__place", running={"__upto": F.col("__n")}, partition_by=[group],
+                         ranges=ranges)
+    sizes = ranked.groupBy(F.col(group).alias("__g")).agg(F.max("__upto").alias("__m"))
+    placed = ranked.join(sizes, F.col(group).eqNullSafe(F.col("__g")))
+
+    def value_at(position):
+        return F.min(F.when(F.col("__upto") > position, F.col("__v")))
+
+    def quantile(q: float):
+        at = F.lit(q) * (F.col("__m") - 1)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        return F.struct(F.lit(q).alias("q"), (low + F.max(at - F.floor(at)) * (high - low)).alias("quantile"))
+
+    return placed.groupBy(group).agg(F.array(*[quantile(float(q)) for q in qs]).alias("__q")) \
+        .select(group, F.inline("__q"))

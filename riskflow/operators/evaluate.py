@@ -1,17 +1,19 @@
 """Evaluation of scored sets: threshold metrics, ROC / PR areas, calibration, decision curves.
 
 Curve metrics share one base: counts per group and *distinct* score, then running sums in
-descending score order within the group. The window therefore runs over at most one row per
-distinct score of a group, never over the row-level data, and scores at 4 decimals bound it
-at 10,001 rows per group whatever the data size.
+descending score order within the group. The sums run per score range (``global_rank``), so a
+group with many distinct scores is shared between tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.columns import safe_ratio
+from riskflow.functions.ordering import global_rank
 
 GROUP = ["model_name", "model_version", "split"]
 
@@ -35,14 +37,16 @@ def score_counts(df: DataFrame, by=GROUP, score: str = "pred_proba", label: str
         F.sum(F.col(label)).cast("long").alias("pos"),
         F.sum(1 - F.col(label)).cast("long").alias("neg"),
     )
-    w = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(*by)
-    return counts.withColumns({
-        "cum_tp": F.sum("pos").over(w),
-        "cum_fp": F.sum("neg").over(w),
-        "P": F.sum("pos").over(wt),
-        "N": F.sum("neg").over(wt),
-    })
+    ranked = global_rank(counts.withColumn("_descending", -F.col(score)), ["_descending"], "_place", partition_by=list(by),
+                         running={"cum_tp": F.col("pos"), "cum_fp": F.col("neg")}).drop("_descending", "_place")
+    return _with_group(ranked, by, F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+
+
+def _with_group(df: DataFrame, by, *totals: Column) -> DataFrame:
+    """Add aggregates of each group to its rows."""
+    groups = df.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(*totals)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by])
+    return df.join(groups, same).drop(*[f"_by_{c}" for c in by])
 
 
 def roc_auc(df: DataFrame, by=GROUP, score: str = "pred_proba", label: str = "label") -> DataFrame:
@@ -107,13 +111,13 @@ def threshold_sweep(df: DataFrame, mark: float = 0.20, by=GROUP, score: str = "p
     tp, fp = F.col("cum_tp"), F.col("cum_fp")
     precision = safe_ratio(tp, tp + fp)
     recall = safe_ratio(tp, F.col("P"))
-    near = Window.partitionBy(*by).orderBy(F.abs(F.col(score) - mark), F.col(score))
-    return c.select(
+    distance = F.struct(F.abs(F.col(score) - mark), F.col(score))
+    return _with_group(c, by, F.min(distance).alias("_nearest")).select(
         *by, F.col(score).alias("threshold"), tp.alias("tp"), fp.alias("fp"),
         precision.alias("precision"), recall.alias("recall"),
         safe_ratio(2 * precision * recall, precision + recall).alias("f1"),
         safe_ratio(fp, F.col("N")).alias("fpr"),
-        (F.row_number().over(near) == 1).alias("nearest"),
+        (distance == F.col("_nearest")).alias("nearest"),
     )
 
 

@@ -18,8 +18,10 @@ from riskflow.functions.ordering import global_rank
 def temporal_split(df: DataFrame, ts: str = "intime", key: str = "stay_id",
                    cuts: tuple[float, float] = (0.70, 0.85)) -> DataFrame:
     """Chronological split: the first floor(.70 n) rows by (ts, key) are train, up to
-    floor(.85 n) val, the rest test (products in double precision)."""
-    ranked = global_rank(df, [ts, key], "position")
+    floor(.85 n) val, the rest test (products in double precision). ``key`` is unique; only
+    it and ``ts`` are sorted."""
+    ranked = df.join(global_rank(df.select(ts, key), [ts, key], "position").select(key, "position"), key) \
+        .select(*df.columns, "position")
     n = df.count()
     n_train, n_val = int(cuts[0] * n), int(cuts[1] * n)
     split = (F.when(F.col("position") <= n_train, F.lit("train"))

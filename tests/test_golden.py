@@ -181,16 +181,29 @@ def test_promotion_rules(spark):
     assert moved[("none", 1)] == ["champion"] and moved[("tie", 1)] == ["champion"]
 
 
-def test_ranked_quantiles_equal_buffered(spark):
-    rows = [("a", float(v)) for v in [5, 1, 1, 9, 2, 7, 3]] + [("b", float(v)) for v in [4, 2, 3, 1]] + [("c", 8.0)]
+def test_quantiles_over_many_ranges_with_hot_value(spark):
+    rng = np.random.default_rng(11)
+    hot = np.where(rng.random(4000) < 0.9, 0.0, rng.normal(size=4000).round(2))
+    groups = {"hot": hot, "even": np.array([4.0, 2.0, 3.0, 1.0]), "one": np.array([8.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("hot", None), ("none", None), ("even", float("nan"))]
     long = spark.createDataFrame(rows, "feature string, value double")
-    qs = [0.25, 0.5, 0.99]
-    ranked = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(long, "feature", "value", qs, 0).collect()}
-    buffered = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(long, "feature", "value", qs).collect()}
-    assert ranked.keys() == buffered.keys()
-    for k in ranked:
-        assert ranked[k] == pytest.approx(buffered[k])
-    assert ranked[("b", 0.99)] == pytest.approx(3.97) and ranked[("c", 0.5)] == 8.0
+    qs = [0.0, 0.03, 0.25, 0.5, 0.99, 1.0]
+    got = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(long, "feature", "value", qs, ranges=12).collect()}
+    assert got == {(g, q): pytest.approx(np.quantile(v, q)) for g, v in groups.items() for q in qs}
+
+
+def test_curves_over_many_distinct_scores(spark):
+    rng = np.random.default_rng(5)
+    label, score = rng.integers(0, 2, 600), rng.random(600).round(3)
+    df = spark.createDataFrame([("m", int(y), float(s)) for y, s in zip(label, score)], "model_name string, label int, pred_proba double")
+    pos, neg = score[label == 1], score[label == 0]
+    wins = (pos[:, None] > neg[None, :]).sum() + (pos[:, None] == neg[None, :]).sum() / 2
+    assert V.roc_auc(df, ["model_name"]).first()["auc"] == pytest.approx(wins / len(pos) / len(neg))
+    ap = sum((pos == t).sum() / len(pos) * (pos >= t).sum() / (score >= t).sum() for t in np.unique(score))
+    assert V.average_precision(df, ["model_name"]).first()["ap"] == pytest.approx(ap)
+    sweep = V.threshold_sweep(df, 0.2, ["model_name"]).collect()
+    assert {r["threshold"]: (r["tp"], r["fp"]) for r in sweep} == {t: ((pos >= t).sum(), (neg >= t).sum()) for t in np.unique(score)}
+    assert [r["threshold"] for r in sweep if r["nearest"]] == [min(np.unique(score), key=lambda t: (abs(t - 0.2), t))]
 
 
 def test_label_candidates_fallback(spark):

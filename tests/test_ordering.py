@@ -13,7 +13,7 @@ def test_global_rank_many_buckets_with_hot_value(spark):
     # A third of the rows share one first-key value; ties are broken by the id.
     rows = [(i, 5 if i % 3 == 0 else rnd.randint(0, 50), rnd.choice([0, 1])) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, k long, flag long")
-    got = global_rank(df, ["k", "id"], "pos", running={"flags": F.col("flag")}, rows_per_bucket=200).collect()
+    got = global_rank(df, ["k", "id"], "pos", running={"flags": F.col("flag")}, ranges=15).collect()
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     want_pos = {r[0]: i + 1 for i, r in enumerate(order)}
     run, want_run = 0, {}
@@ -27,7 +27,7 @@ def test_global_rank_many_buckets_with_hot_value(spark):
 def test_global_rank_groups(spark):
     rows = [(i, i % 2, (i * 7919) % 1000) for i in range(1000)]
     df = spark.createDataFrame(rows, "id long, g int, k long")
-    got = global_rank(df, ["k", "id"], "pos", partition_by=["g"], rows_per_bucket=50).collect()
+    got = global_rank(df, ["k", "id"], "pos", partition_by=["g"], ranges=20).collect()
     for g in (0, 1):
         sub = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         want = {r[0]: i + 1 for i, r in enumerate(sub)}
