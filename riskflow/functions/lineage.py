@@ -1,55 +1,49 @@
-"""Cutting lineage of intermediate tables that several downstream steps reuse.
+"""Derived tables that several jobs start from, computed once per session.
 
-A reliable checkpoint writes the rows to the shared folder the cluster names in
-``spark.checkpoint.dir``; later steps read them back instead of recomputing the whole plan,
-and a lost executor does not force recomputation from the raw events. When no checkpoint
-folder is configured the DataFrame is returned as is (Spark recomputes it where reused).
+They are stored as Parquet in the session's shared folder (``functions.stages``): later jobs read
+only the columns they need, and a lost executor does not force recomputation from the raw events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.functions.stages import store
+
+_KEPT: dict[tuple, tuple[SparkSession, tuple, Any]] = {}
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
 
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Names, lengths and change times of what lies in ``root``: different once an input has changed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    entries = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` when a checkpoint folder is configured."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
 
+def keep(spark: SparkSession, name: str, root: str, build: Callable[[], Any]) -> Any:
+    """``build()``, made anew only when the tables under ``root`` have changed since."""
+    state = folder_state(spark, root)
+    session, seen, value = _KEPT.get((name, root), (None, None, None))
+    if session is not spark or seen != state:
+        value = build()
+        _KEPT[name, root] = spark, state, value
+    return value
 
-_REUSED: dict[tuple, DataFrame] = {}
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` as stored in the shared folder."""
+    return store(df, name)
 
-def reuse(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Materialise ``build()`` once per session and key, then hand out the stored copy.
 
-    Used for derived tables that many jobs start from (the feature matrix and its split):
-    later jobs in the same session read the checkpointed rows instead of re-deriving them
-    from the raw events. Without a checkpoint folder nothing is kept and ``build`` runs
-    each time. ``forget`` drops the kept copies (after the inputs changed).
-    """
-    if not checkpoint_dir(spark):
-        return build()
-    full = (id(spark), *key)
-    df = _REUSED.get(full)
-    if df is None or df.sparkSession is not spark:
-        df = materialize(build())
-        _REUSED[full] = df
-    return df
+def reuse(spark: SparkSession, key: tuple[str, str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` derives for ``key``, a name and the folder of its inputs, stored once."""
+    name, root = key
+    return keep(spark, name, root, lambda: materialize(build(), name))
 
 
 def forget() -> None:
-    _REUSED.clear()
-    from riskflow.plans import preprocessing
-    preprocessing._FITTED.clear()
+    """Derive all tables anew."""
+    _KEPT.clear()

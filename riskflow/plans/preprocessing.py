@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.lineage import checkpoint_dir, materialize
+from riskflow.functions.lineage import keep, materialize
+from riskflow.functions.stages import shared_folder
 from riskflow.operators import preprocess as PP
 from riskflow.operators.profile import NUMERIC
 from riskflow.plans.splits import matrix_with_split
@@ -19,22 +20,10 @@ def _train():
     return F.col("split") == TRAIN_SPLIT
 
 
-_FITTED: dict[tuple, PP.PreprocessModel] = {}
-
-
 def _fitted(spark: SparkSession, root: str) -> tuple[PP.PreprocessModel, DataFrame]:
-    """The transform fitted on the training stays, with the matrix it was fitted on.
-
-    The fitted state is small and deterministic given the stored matrix, so it is kept per
-    session and root while that matrix is kept (a checkpoint folder is configured)."""
+    """The transform fitted on the training stays, once per session, with the matrix it was fitted on."""
     fm = matrix_with_split(spark, root)
-    key = (id(spark), root)
-    if checkpoint_dir(spark) and key in _FITTED:
-        return _FITTED[key], fm
-    model = PP.fit(fm, _train())
-    if checkpoint_dir(spark):
-        _FITTED[key] = model
-    return model, fm
+    return keep(spark, "fitted_transform", root, lambda: PP.fit(fm, _train())), fm
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
@@ -136,11 +125,10 @@ def store_matrix(long: DataFrame, features: list[str], path: str) -> DataFrame:
 
 
 def matrix_store(spark: SparkSession, root: str) -> DataFrame:
-    """Store the model-ready matrix in a new folder under the session's checkpoint folder
-    (else its warehouse folder) and return it as read back."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """Store the model-ready matrix in a new folder under the session's shared folder
+    and return it as read back."""
     model, fm = _fitted(spark, root)
-    return store_matrix(model.transform_long(fm), model.kept, f"{base.rstrip('/')}/matrix-store-{uuid.uuid4().hex}")
+    return store_matrix(model.transform_long(fm), model.kept, f"{shared_folder(spark)}/matrix-store-{uuid.uuid4().hex}")
 
 
 def run_preprocessing(spark: SparkSession, root: str, out: str) -> PP.PreprocessModel:

@@ -9,6 +9,7 @@ behind the largest event time seen are dropped.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from riskflow import presets
 from riskflow.functions.columns import risk_level, safe_ratio
-from riskflow.functions.lineage import checkpoint_dir
+from riskflow.functions.stages import shared_folder
 from riskflow.operators import monitor as M
 from riskflow.sources import prediction_log as L
 from riskflow.sources.tables import table_path
 
 LATENESS = "6 hours"
+#: Epoch seconds of the year 9000, later than any prediction.
+END_OF_LOG = 221845392000.0
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -40,10 +43,8 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one job run under the session's shared checkpoint folder (or, when
-    none is configured, under the session's warehouse folder)."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder for one job run under the session's shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -126,24 +127,36 @@ def score_quantiles(accepted: DataFrame, window: str = "5 minutes", slide: str =
                       M.bucket_quantile(bounds, cum, F.col("n"), 0.95).alias("p95"))
 
 
-def run_windowed(spark: SparkSession, root: str, name: str, build, key: list[str]) -> DataFrame:
-    run = run_folder(spark, name)
-    n = spark.read.parquet(table_path(root, "model_coefficients")).count()
-    result = build(accepted_stream(table_stream(spark, root, "prediction_log"), n))
+def final_windows(accepted: DataFrame, build: Callable[[DataFrame], DataFrame], run: str) -> DataFrame:
+    """Every window of a log that has ended, each written once, when it can no longer change.
+
+    A window is final when a row later than its end and the allowed lateness arrives. After the
+    log's last row, an end mark far in the future takes that part; its own window is never final.
+    """
+    spark, marks = accepted.sparkSession, f"{run}/end-mark"
+    spark.createDataFrame([], accepted.schema).write.parquet(marks)
+    windows = build(accepted.unionByName(spark.readStream.schema(accepted.schema).parquet(marks)))
+    emit_final_windows(windows, f"{run}/windows", f"{run}/_checkpoint")
+    mark = {"ts": F.lit(END_OF_LOG)}
+    spark.range(1).select(*[mark.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in accepted.schema]) \
+        .write.mode("append").parquet(marks)
+    emit_final_windows(windows, f"{run}/windows", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/windows").drop("batch_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{run}/updates", batch_id)
-    run_batches(result, handle, f"{run}/_checkpoint", output_mode="update")
-    return latest_per_key(spark, f"{run}/updates", key)
+
+def _log_windows(spark: SparkSession, root: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    n = spark.read.parquet(table_path(root, "model_coefficients")).count()
+    return final_windows(accepted_stream(table_stream(spark, root, "prediction_log"), n), build, run_folder(spark, name))
 
 
 def stream_prediction_rate(spark: SparkSession, root: str) -> DataFrame:
-    return run_windowed(spark, root, "prediction-rate", prediction_rate,
-                        ["window_start", "risk_level", "model_version"])
+    """Predictions per minute, tier and model version over the log as a stream."""
+    return _log_windows(spark, root, "prediction-rate", prediction_rate)
 
 
 def stream_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return run_windowed(spark, root, "score-quantiles", score_quantiles, ["window_start"])
+    """Median and 95th percentile of the scores of sliding windows over the log as a stream."""
+    return _log_windows(spark, root, "score-quantiles", score_quantiles)
 
 
 # ---------------------------------------------------------------- running metrics
@@ -224,6 +237,23 @@ def score_stream(stream: DataFrame, score: Callable[[DataFrame], DataFrame],
     return run_batches(deduped, handle, checkpoint, available_now=available_now)
 
 
+def stream_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the stays of the feature matrix as a stream and log one line per scored stay."""
+    from riskflow.operators.linear import train_average_z
+    from riskflow.plans import scoring
+    from riskflow.plans.splits import matrix_with_split
+    run = run_folder(spark, "stream-scoring")
+    matrix_with_split(spark, root).write.parquet(f"{run}/input")
+    stays = spark.read.parquet(f"{run}/input")
+    model = scoring.linear_model(spark, root)
+    offsets = train_average_z(stays.where(F.col("split") == "train"), model)
+    version, model_type = scoring.serving_model(spark, root)
+    score_stream(spark.readStream.schema(stays.schema).parquet(f"{run}/input"),
+                 lambda batch: scoring.score_records(batch, model, offsets, version, model_type),
+                 lambda scored: scoring.log_lines(scored, time.time()), f"{run}/out", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/out/scored").select(*scoring.SCORED_COLUMNS)
+
+
 def emit_final_windows(windowed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Append-mode sink for a watermarked windowed aggregate: each window is written once,
     when the watermark has passed its end and it can no longer change."""

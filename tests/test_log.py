@@ -176,3 +176,18 @@ def test_stream_running_metrics_equal_batch(spark):
     for k in want:
         for c, v in want[k].items():
             assert got[k][c] == pytest.approx(v) if isinstance(v, float) else got[k][c] == v
+
+
+def test_changed_inputs_are_noticed_and_stored_tables_keep_column_pruning(spark, tmp_path):
+    from riskflow.functions.lineage import reuse
+    root = str(tmp_path / "tables")
+
+    def stored():
+        return reuse(spark, ("doubled", root), lambda: spark.read.parquet(f"{root}/n.parquet").selectExpr("id", "id * 2 AS twice"))
+
+    spark.range(3).write.parquet(f"{root}/n.parquet")
+    first = stored()
+    assert stored() is first and first.count() == 3
+    assert "ReadSchema: struct<twice:bigint>" in first.select("twice")._jdf.queryExecution().executedPlan().toString()
+    spark.range(3, 5).write.mode("append").parquet(f"{root}/n.parquet")
+    assert stored().count() == 5
