@@ -25,10 +25,13 @@ BOOSTING_PRESETS = {
 EARLY_STOP_TOL = 1e-4
 
 
-def with_balanced_weight(df: DataFrame, label: str = "label", weight: str = "w") -> DataFrame:
-    """weight = n / (2 * count of rows with the row's label), from the rows themselves."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
-    n = df.count()
+def with_balanced_weight(df: DataFrame, label: str = "label", weight: str = "w",
+                         fitted: DataFrame | None = None) -> DataFrame:
+    """weight = n / (2 * count of rows with the row's label), counted over ``fitted``, the rows that
+    a model learns from (by default ``df``)."""
+    fitted = df if fitted is None else fitted
+    counts = fitted.groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
+    n = fitted.count()
     # One row per label value.
     return df.join(F.broadcast(counts), label).withColumn(weight, F.lit(float(n)) / (2.0 * F.col("__c"))).drop("__c")
 
@@ -61,7 +64,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, features: list[str], preset: s
     loss no longer improves by more than the tolerance)."""
     params = dict(BOOSTING_PRESETS[preset])
     both = train.withColumn("is_val", F.lit(False)).unionByName(val.withColumn("is_val", F.lit(True)))
-    data = assemble(with_balanced_weight(both), features)
+    data = assemble(with_balanced_weight(both, fitted=train), features)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", validationIndicatorCol="is_val",
                         validationTol=EARLY_STOP_TOL, seed=seed, **params)
     return gbt.fit(data)

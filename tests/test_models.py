@@ -128,3 +128,11 @@ def test_pipeline_scoring_matches_model_probabilities(spark):
     for k, p in want.items():
         assert got[k]["risk_score"] == round(p, 4) and got[k]["error"] is None
         assert got[k]["risk_level"] == ("HIGH" if p >= 0.2 else "MEDIUM" if p >= 0.1 else "LOW")
+
+
+def test_class_weights_of_validation_rows_come_from_training_rows(spark):
+    from riskflow.operators.models import with_balanced_weight
+    train = spark.createDataFrame([(1,), (0,), (0,), (0,)], "label int")
+    val = spark.createDataFrame([(1,), (1,), (0,)], "label int")
+    got = sorted(tuple(r) for r in with_balanced_weight(val, fitted=train).collect())
+    assert got == [(0, pytest.approx(4 / 6)), (1, 2.0), (1, 2.0)]
