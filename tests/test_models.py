@@ -1,6 +1,7 @@
 """Fitted models against their objectives and planted signal."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskflow.operators import models as MD
