@@ -1,7 +1,7 @@
 """Quality classification of documents by co-training.
 
 Two classifiers look at different sides of a document: one at the words of its text, one at its metadata
-(source, language, length and layout figures). Each labels documents that have no label, and what it is sure of
+(source, language, length, layout and repetition figures). Each labels documents that have no label, and what it is sure of
 becomes training data for the other. After the last round the two scores are calibrated together on labelled
 documents that neither has seen, and the result scores every document.
 
@@ -26,9 +26,11 @@ SAMPLE_DOCUMENTS = 40_000
 ROUNDS = 2
 #: A classifier passes a document on if its score is this far from undecided.
 CONFIDENT = 0.97
-TEXT_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 10
+TEXT_FEATURES, METADATA_FEATURES = 1 << 17, 1 << 10
 #: Words, and runs of punctuation.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]{2,}"
+#: A word that follows itself.
+_ECHO = r"(?<![\p{L}\p{N}])([\p{L}\p{N}]++)(?=[^\p{L}\p{N}]+\1(?![\p{L}\p{N}]))"
 #: Part of a sampled document's number that decides what it is for.
 _BUCKETS = 1_000_000
 
@@ -50,15 +52,21 @@ def with_views(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.log1p(length.cast("double")).alias("length"),
         part(r"[^\p{L}\p{N}\s]").alias("punctuation"), part(r"\p{Lu}").alias("capitals"), part(r"\p{N}").alias("digits"),
-        part(r"\s").alias("spaces"), part(r"\n").alias("lines"))
-    columns = ["source", "lang", "length", "punctuation", "capitals", "digits", "spaces", "lines"]
+        part(r"\s").alias("spaces"), part(r"\n").alias("lines"), F.regexp_count(text, F.lit(_ECHO)).alias("echoes"))
+    # Distinct words grow as a power of all words; the exponent is low where a text repeats itself.
+    words, distinct = (F.log1p(F.size(t).cast("double")) for t in (F.col("tokens"), F.array_distinct("tokens")))
+    described = described.withColumns({"variety": F.coalesce(distinct / F.nullif(words, F.lit(0.0)), F.lit(1.0)),
+                                       "echoes": F.col("echoes") / F.greatest(F.size("tokens"), F.lit(1))})
+    columns = ["source", "lang", "length", "punctuation", "capitals", "digits", "spaces", "lines", "echoes", "variety"]
     hashed = FeatureHasher(inputCols=columns, outputCol="metadata", numFeatures=METADATA_FEATURES).transform(described)
     return HashingTF(inputCol="tokens", outputCol="words", numFeatures=TEXT_FEATURES, binary=True).transform(hashed) \
         .select("doc_id", "words", "metadata")
 
 
 def _fit(rows: DataFrame, features: str, name: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=20, regParam=0.002,
+    # One insult decides about a page of harmless words: an L1 penalty leaves weight only on words that tell something.
+    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=40, regParam=0.001 if name == "text" else 0.002,
+                              elasticNetParam=1.0 if name == "text" else 0.0,
                               probabilityCol=f"{name}_probability",
                               rawPredictionCol=f"{name}_raw", predictionCol=f"{name}_prediction").fit(rows)
 
