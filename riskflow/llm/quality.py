@@ -65,7 +65,7 @@ def with_views(docs: DataFrame) -> DataFrame:
 
 def _fit(rows: DataFrame, features: str, name: str) -> LogisticRegressionModel:
     # One insult decides about a page of harmless words: an L1 penalty leaves weight only on words that tell something.
-    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=30, regParam=0.001 if name == "text" else 0.002,
+    return LogisticRegression(featuresCol=features, labelCol="good", maxIter=15, tol=1e-4, regParam=0.001 if name == "text" else 0.002,
                               elasticNetParam=1.0 if name == "text" else 0.0,
                               probabilityCol=f"{name}_probability",
                               rawPredictionCol=f"{name}_raw", predictionCol=f"{name}_prediction").fit(rows)
