@@ -1,33 +1,34 @@
 """Benchmark items in training documents, also with other numbers, names and units.
 
 Documents and items are reduced to templates: numbers, names (capitalised words inside a sentence) and
-units after a number become typed placeholders, everything else is lower-cased. Runs of eight template
-words are joined by hash. Of a document's runs only those take part that are smallest among their
-neighbours, which picks the same runs wherever the same passage stands. Matches in one alignment of
-document and item are then put together. The alignment counts if it covers enough of the item, and if the
-slots agree: one name or number of the item stands for one of the document throughout. The runs taken overlap,
-so that this covers all slots but those in up to five words at either end of a passage.
+units after a number become typed placeholders, everything else is lower-cased. Runs of eight words are joined by
+hash, both of the template and of the words as they are: exact copies are found even where nearly every word
+is a placeholder. A bitmap of the items' runs keeps all other runs of the documents out of the join.
+Matches in one alignment of document and item are then put together. A copy counts if it covers enough of the item, and if the slots agree: one
+name or number of the item stands for one of the document throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.functions.stages import store
 from riskflow.llm.words import NOT_ALPHANUMERIC, Words, mix, split, windows
 from riskflow.sources.tables import read_table
 
 RUN = 8
-#: A run is taken if it is the smallest of any so many runs in a row.
-NEIGHBOURS = 6
-#: Runs with more placeholders than this say too little.
+#: Runs with more placeholders than this say too little as templates; they match by their words only.
 MOST_SLOTS = 4
-#: Part of an item's runs that a document must have.
+#: Part of an item's words that a document must have.
 COVERED = 0.5
+#: Size of the bitmap of runs, 16 MB. More runs only let more of the documents' other runs into the join.
+FILTER_BITS = 1 << 27
 
 #: Units of measurement, money and time.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "ft", "yard", "yards", "mile", "miles", "mg", "g", "kg",
@@ -39,11 +40,23 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "ft", "yard",
 _NUMBER, _NAME, _UNIT = mix(np.arange(1, 4, dtype=np.uint64))
 _UNIT_HASHES = np.sort(next(split(pa.array([" ".join(UNITS)]), NOT_ALPHANUMERIC))[1].hashes)
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?:\n"))
-_RUNS = "row_id long, place long, run long, slots array<long>"
+_ITEM_RUNS = ("text_id long, item_words int, length int, run long, item_place int, first int, last int, "
+              "item_slots array<long>")
+_DOCUMENT_RUNS = "doc_id long, run long, place int, slots array<long>"
+_HITS = "doc_id long, text_id long, covered double, reworded boolean"
 
 
-def _template(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words as a template, the original hash of each, and which are placeholders."""
+class Template(NamedTuple):
+    """A block of texts as templates. Template word i stands for ``begin[i]:end[i]`` of the original words;
+    ``value`` identifies those, and ``is_slot`` tells placeholders."""
+    words: Words
+    begin: np.ndarray
+    end: np.ndarray
+    value: np.ndarray
+    is_slot: np.ndarray
+
+
+def _template(words: Words) -> Template:
     data, first, end = words.data, words.first, words.end
     text = words.text_of_word()
     starts_text = np.ones(len(first), bool)
@@ -51,11 +64,12 @@ def _template(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
     previous = np.concatenate(([0], end[:-1])) if len(end) else end
     lead = data[first]
     number = (lead >= 48) & (lead <= 57)
-    # 1,000.5 is one number: later parts are dropped.
+    # 1,000.5 is one number.
     after_number = np.zeros(len(first), bool)
     after_number[1:] = number[:-1]
     after_number &= ~starts_text
-    glued = number & after_number & (first - previous == 1) & np.isin(data[np.maximum(first - 1, 0)], list(b".,"))
+    between = data[np.maximum(first - 1, 0)]
+    glued = number & after_number & (first - previous == 1) & np.isin(between, list(b".,"))
     sentence_ends = np.concatenate(([0], np.cumsum(_SENTENCE_END[data])))
     opens = starts_text | (sentence_ends[first] > sentence_ends[previous])
     second = data[np.minimum(first + 1, len(data) - 1)] if len(data) else lead
@@ -64,77 +78,142 @@ def _template(words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
     name = capital & ~opens & ~unit
     hashes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words.hashes)))
     stay = ~glued
+    begin = np.flatnonzero(stay)
     bounds = np.concatenate(([0], np.cumsum(stay)))[words.bounds]
-    return (Words(data, words.offsets, bounds, first[stay], end[stay], hashes[stay]), words.hashes[stay],
-            (number | unit | name)[stay])
-
-
-def _smallest_nearby(start: np.ndarray, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Which runs are the smallest of some ``NEIGHBOURS`` runs in a row of their text, or of all if there are fewer."""
-    n = len(hashes)
-    if not n:
-        return np.zeros(0, bool)
-    far = np.uint64(2 ** 64 - 1)
-    picked = np.zeros(n, bool)
-    for first in range(NEIGHBOURS):
-        # The group of runs that has this one at place ``first``, cut at the ends of the text.
-        least = np.full(n, far)
-        whole = np.ones(n, bool)
-        for shift in range(-first, NEIGHBOURS - first):
-            at = np.arange(n) + shift
-            inside = (at >= 0) & (at < n)
-            inside[inside] = text[at[inside]] == text[inside]
-            whole &= inside
-            least[inside] = np.minimum(least[inside], hashes[at[inside]])
-        picked |= whole & (least == hashes)
-    short = np.bincount(text, minlength=text[-1] + 1)[text] < NEIGHBOURS
-    return picked | short
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    value = words.hashes
+    if len(begin):
+        nth = np.arange(len(first)) - begin[np.cumsum(stay) - 1]
+        value = np.add.reduceat(mix(words.hashes + nth.astype(np.uint64)), begin)
+    return Template(Words(data, words.offsets, bounds, first[stay], end[stay], hashes[stay]), begin,
+                    np.append(begin[1:], len(first)), value, (number | unit | name)[stay])
+
+
+def _slots(template: Template, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """What the placeholders that lie within each ``first:last`` of the original words stand for."""
+    begin, end, value = (x[template.is_slot] for x in (template.begin, template.end, template.value))
+    low = np.searchsorted(begin, first)
+    size = np.maximum(np.searchsorted(end, last, "right") - low, 0)
+    offsets = np.concatenate(([0], np.cumsum(size)))
+    at = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], size)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(value[at].view(np.int64)))
+
+
+def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of each item, as they are and as templates."""
     for batch in batches:
-        ids = batch["row_id"].to_numpy(zero_copy_only=False)
+        ids = batch["text_id"].to_numpy(zero_copy_only=False)
         for at, words in split(batch["text"], NOT_ALPHANUMERIC, lower=True):
-            template, originals, is_slot = _template(words)
-            start, hashes = windows(template, RUN)
-            text = template.text_of_word()[start]
-            slots = np.concatenate(([0], np.cumsum(is_slot)))
-            keep = _smallest_nearby(start, hashes, text)
-            keep &= slots[start + RUN] - slots[start] <= MOST_SLOTS
-            start, hashes, text = start[keep], hashes[keep], text[keep]
-            in_run = start[:, None] + np.arange(RUN)
-            mask = is_slot[in_run]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[at + text], pa.int64()), pa.array(start - template.bounds[text]), pa.array(hashes.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(mask.sum(axis=1)))), pa.int32()),
-                                          pa.array(originals[in_run[mask]].view(np.int64)))],
-                ["row_id", "place", "run", "slots"])
-
-
-def template_runs(texts: DataFrame, row_id: str) -> DataFrame:
-    """``row_id``, ``place`` (first template word), ``run`` (hash) and ``slots`` (hashes of what the placeholders stand for)."""
-    return texts.where(F.col(row_id).isNotNull()).select(F.col(row_id).alias("row_id"), "text").mapInArrow(_runs, _RUNS)
+            template = _template(words)
+            literals = np.concatenate(([0], np.cumsum(~template.is_slot)))
+            for side in (words, template.words):
+                count = np.diff(side.bounds)
+                for length in (RUN,):
+                    start, hashes = windows(side, length)
+                    text = side.text_of_word()[start]
+                    keep = count[text] >= RUN
+                    first, last = start, start + length
+                    if side is template.words:
+                        first, last = template.begin[start], template.end[start + length - 1]
+                        said = literals[start + length] - literals[start]
+                        keep &= (said < length) & (said >= np.minimum(RUN - MOST_SLOTS, (last - first) / 2))
+                    first, last, hashes, text = first[keep], last[keep], hashes[keep], text[keep]
+                    place = np.searchsorted(template.begin, first, "right") - 1 - template.words.bounds[text]
+                    opening = words.bounds[text]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[at + text], pa.int64()), pa.array(np.diff(words.bounds)[text], pa.int32()),
+                         pa.array(np.full(len(text), length), pa.int32()), pa.array(hashes.view(np.int64)),
+                         pa.array(place, pa.int32()), pa.array(first - opening, pa.int32()),
+                         pa.array(last - opening, pa.int32()), _slots(template, first, last)],
+                        ["text_id", "item_words", "length", "run", "item_place", "first", "last", "item_slots"])
+
+
+def _run_filter(runs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for every run: what has no bit there is none of ``runs``."""
+    found = (runs.groupBy(F.expr(f"shiftright(run & {FILTER_BITS - 1}L, 6)").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def _document_runs(docs: DataFrame, bitmap: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Runs of documents that may be items' runs; ``slots`` is null for runs of the words as they are."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for at, words in split(batch["text"], NOT_ALPHANUMERIC, lower=True):
+                template = _template(words)
+                slots = np.concatenate(([0], np.cumsum(template.is_slot)))
+                for side in (words, template.words):
+                    for length in lengths:
+                        start, hashes = windows(side, length)
+                        low = hashes & np.uint64(FILTER_BITS - 1)
+                        keep = (bitmap[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) == 1
+                        if side is template.words:
+                            keep &= slots[start + length] > slots[start]
+                        start, hashes = start[keep], hashes[keep]
+                        if not len(start):
+                            continue
+                        text = np.searchsorted(side.bounds, start, "right") - 1
+                        if side is template.words:
+                            place, stands_for = start, _slots(template, template.begin[start], template.end[start + length - 1])
+                        else:
+                            place = np.searchsorted(template.begin, start, "right") - 1
+                            stands_for = pa.nulls(len(start), pa.list_(pa.int64()))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(ids[at + text], pa.int64()), pa.array(hashes.view(np.int64)),
+                             pa.array(place - template.words.bounds[text], pa.int32()), stands_for],
+                            ["doc_id", "run", "place", "slots"])
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(find, _DOCUMENT_RUNS)
+
+
+def _agree(pairs: set[tuple[int, int]]) -> bool:
+    return len({item for item, _ in pairs}) == len(pairs)
+
+
+def copies(item_words: int, hits: list[dict]) -> Iterator[tuple[float, bool]]:
+    """Part of the item covered, and whether it is reworded, for each copy that the hits of one document and item make up."""
+    parts: dict[int, tuple[set[int], set[tuple[int, int]]]] = {}
+    # Words found as they are need no template, whose name or number may run on into the text around the item.
+    for hit in sorted(hits, key=lambda h: h["slots"] is not None):
+        words, pairs = parts.setdefault(hit["shift"], (set(), set()))
+        span = range(hit["first"], hit["last"])
+        if hit["slots"] is None or not words.issuperset(span):
+            words.update(span)
+            pairs.update(zip(hit["item_slots"], hit["item_slots"] if hit["slots"] is None else hit["slots"], strict=True))
+    parts = {shift: part for shift, part in parts.items() if _agree(part[1])}
+    for words, pairs in parts.values():
+        if len(words) >= COVERED * item_words:
+            yield len(words) / item_words, any(item != other for item, other in pairs)
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(r["doc_id"], r["text_id"], *copy) for r in batch.to_pylist() for copy in copies(r["item_words"], r["hits"])]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                         ["doc_id", "text_id", "covered", "reworded"])
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of documents (``doc_id``, ``text``) and benchmark items (``item_id``, ``text``) that they contain.
 
-    Returns ``doc_id``, ``item_id``, ``covered`` (part of the item's runs found in one alignment) and
-    ``reworded`` (whether numbers, names or units differ), one row per pair. Null or empty texts, rows without id,
-    and items of fewer than eight template words match nothing. Rows that share an id count together.
+    Returns ``doc_id``, ``item_id``, ``covered`` (part of the item's words found in one copy) and
+    ``reworded`` (whether numbers, names or units differ), one row per pair. Null or empty texts and rows without id
+    match nothing. Items of fewer than eight words match nothing. An edit that leaves no eight words in a row of an item hides it. Documents that share an id
+    count together; an item whose id has several texts matches by any of them.
     """
-    asked = template_runs(items, "item_id").distinct()
-    size = asked.groupBy("row_id").agg(F.countDistinct("run").alias("item_runs"))
-    asked = asked.join(size, "row_id").select(F.col("row_id").alias("item_id"), F.col("place").alias("item_place"), "run",
-                                              F.col("slots").alias("item_slots"), "item_runs")
-    hits = template_runs(docs, "doc_id").join(asked, "run")
-    pairs = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-    aligned = (hits.groupBy(F.col("row_id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.countDistinct("run").alias("found"), F.first("item_runs").alias("item_runs"), pairs.alias("pairs"))
-               .withColumn("pairs", F.array_distinct("pairs"))
-               .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))))
-    return (aligned.withColumn("covered", F.col("found") / F.col("item_runs")).where(F.col("covered") >= COVERED)
-            .withColumn("reworded", F.exists("pairs", lambda p: p["item_slots"] != p["slots"]))
+    items = items.where("item_id is not null and text is not null").select("item_id", F.xxhash64("text").alias("text_id"), "text")
+    asked = store(items.select("text_id", "text").dropDuplicates(["text_id"]).mapInArrow(_item_runs, _ITEM_RUNS), "item-runs")
+    lengths = sorted(r.length for r in asked.select("length").distinct().collect())
+    hits = _document_runs(docs, _run_filter(asked), lengths).join(asked, "run")
+    hit = F.struct((F.col("place") - F.col("item_place")).alias("shift"), "first", "last", "item_slots", "slots")
+    found = (hits.groupBy("doc_id", "text_id").agg(F.first("item_words").alias("item_words"), F.collect_set(hit).alias("hits"),
+                                                   F.sum(F.col("last") - F.col("first")).alias("most"))
+             .where(F.col("most") >= COVERED * F.col("item_words")).drop("most").mapInArrow(_copies, _HITS))
+    return (found.join(items.select("item_id", "text_id").distinct(), "text_id")
             .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.min("reworded").alias("reworded")))
 
 

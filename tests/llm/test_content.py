@@ -98,6 +98,17 @@ def test_items_are_found_with_other_numbers_and_names(spark, items):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_exact_copies_of_items_full_of_slots_are_found(spark):
+    items = ["Add 12 and 7 and 30 and 45, 18, 22, 91, 60 then 5", "WHICH RIVER FLOWS THROUGH THE OLD TOWN OF THE NORTHERN KINGDOM",
+             "How Many Small Boats Cross Our Wide Bay Every Single Morning"]
+    rng = random.Random(13)
+    around = lambda t: " ".join(sentence(rng, 30)) + " " + t + " Then " + " ".join(sentence(rng, 30))
+    other = ["Add 13 and 8 and 31 and 46, 19, 23, 92, 61 then 6", "WHICH SONG COMES FROM THE NEW FILM OF THE SOUTHERN STUDIO"]
+    docs = spark.createDataFrame(rows(map(around, items + other)), SCHEMA)
+    found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in range(3)}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(9)
     texts = [" ".join(w + "$$$" if i % 4 == 0 else w for w in sentence(rng, 50)) for i in range(800)]
