@@ -99,7 +99,7 @@ def _slots(template: Template, first: np.ndarray, last: np.ndarray) -> pa.Array:
 
 
 def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of each item, as they are and as templates."""
+    """All runs of each item, as they are and as templates; an item with fewer words than a run is one run."""
     for batch in batches:
         ids = batch["text_id"].to_numpy(zero_copy_only=False)
         for at, words in split(batch["text"], NOT_ALPHANUMERIC, lower=True):
@@ -107,10 +107,10 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             literals = np.concatenate(([0], np.cumsum(~template.is_slot)))
             for side in (words, template.words):
                 count = np.diff(side.bounds)
-                for length in (RUN,):
+                for length in range(1, RUN + 1):
                     start, hashes = windows(side, length)
                     text = side.text_of_word()[start]
-                    keep = count[text] >= RUN
+                    keep = count[text] >= RUN if length == RUN else count[text] == length
                     first, last = start, start + length
                     if side is template.words:
                         first, last = template.begin[start], template.end[start + length - 1]
@@ -202,7 +202,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``covered`` (part of the item's words found in one copy) and
     ``reworded`` (whether numbers, names or units differ), one row per pair. Null or empty texts and rows without id
-    match nothing. Items of fewer than eight words match nothing. An edit that leaves no eight words in a row of an item hides it. Documents that share an id
+    match nothing. Items of fewer than eight words match where all their words stand, so an item of one word matches every
+    document with that word. An edit that leaves no eight words in a row of an item hides it. Documents that share an id
     count together; an item whose id has several texts matches by any of them.
     """
     items = items.where("item_id is not null and text is not null").select("item_id", F.xxhash64("text").alias("text_id"), "text")

@@ -98,6 +98,16 @@ def test_items_are_found_with_other_numbers_and_names(spark, items):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found(spark):
+    rng = random.Random(12)
+    items = [" ".join(sentence(rng, n)) for n in range(2, 14) for _ in range(5)] + ["What is 5 plus 7?"]
+    around = lambda t: " ".join(sentence(rng, 30)) + " " + t + " " + " ".join(sentence(rng, 30))
+    docs = spark.createDataFrame(rows([*map(around, items), around("so. What is 6 plus 9?")]), SCHEMA)
+    found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    last = len(items)
+    assert {(r.doc_id, r.item_id): r.reworded for r in found} == {(i, i): False for i in range(last)} | {(last, last - 1): True}
+
+
 def test_exact_copies_of_items_full_of_slots_are_found(spark):
     items = ["Add 12 and 7 and 30 and 45, 18, 22, 91, 60 then 5", "WHICH RIVER FLOWS THROUGH THE OLD TOWN OF THE NORTHERN KINGDOM",
              "How Many Small Boats Cross Our Wide Bay Every Single Morning"]
