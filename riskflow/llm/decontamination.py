@@ -4,7 +4,8 @@ Documents and items are reduced to templates: numbers, names (capitalised words
 units after a number become typed placeholders, everything else is lower-cased. Runs of eight words are joined by
 hash, both of the template and of the words as they are: exact copies are found even where nearly every word
 is a placeholder. A bitmap of the items' runs keeps all other runs of the documents out of the join.
-Matches in one alignment of document and item are then put together. A copy counts if it covers enough of the item, and if the slots agree: one
+Matches in one alignment of document and item are then put together, and with those of alignments nearby, because a word put in
+or left out moves the rest. A copy counts if it covers enough of the item, and if the slots agree: one
 name or number of the item stands for one of the document throughout.
 """
 
@@ -64,7 +65,7 @@ def _template(words: Words) -> Template:
     previous = np.concatenate(([0], end[:-1])) if len(end) else end
     lead = data[first]
     number = (lead >= 48) & (lead <= 57)
-    # 1,000.5 is one number.
+    # 1,000.5 is one number, and Mary Ann is one name.
     after_number = np.zeros(len(first), bool)
     after_number[1:] = number[:-1]
     after_number &= ~starts_text
@@ -76,6 +77,9 @@ def _template(words: Words) -> Template:
     capital = ((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     unit = after_number & np.isin(words.hashes, _UNIT_HASHES)
     name = capital & ~opens & ~unit
+    after_name = np.zeros(len(first), bool)
+    after_name[1:] = name[:-1]
+    glued |= name & after_name & (first - previous == 1) & np.isin(between, list(b" -"))
     hashes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words.hashes)))
     stay = ~glued
     begin = np.flatnonzero(stay)
@@ -183,7 +187,12 @@ def copies(item_words: int, hits: list[dict]) -> Iterator[tuple[float, bool]]:
             words.update(span)
             pairs.update(zip(hit["item_slots"], hit["item_slots"] if hit["slots"] is None else hit["slots"], strict=True))
     parts = {shift: part for shift, part in parts.items() if _agree(part[1])}
-    for words, pairs in parts.values():
+    for shift, (words, pairs) in parts.items():
+        # Words put in or left out move the rest of the item, by up to half its length.
+        for away in range(1, item_words // 2 + 1):
+            for more_words, more_pairs in (parts[s] for s in (shift - away, shift + away) if s in parts):
+                if not more_words <= words and _agree(pairs | more_pairs):
+                    words, pairs = words | more_words, pairs | more_pairs
         if len(words) >= COVERED * item_words:
             yield len(words) / item_words, any(item != other for item, other in pairs)
 

@@ -98,6 +98,21 @@ def test_items_are_found_with_other_numbers_and_names(spark, items):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_of_items_are_found(spark):
+    # All items are made up for the test.
+    story = ("When the small shop opens early in the morning, Anna buys 12 apples for 3 dollars each and then Anna gives half of them "
+             "away, so how much money does Anna keep for the rest of the long week?")
+    plain = " ".join(sentence(random.Random(10), 15))
+    words = plain.split()
+    rng = random.Random(11)
+    around = lambda t: " ".join(sentence(rng, 30)) + ". " + t + " " + " ".join(sentence(rng, 30))
+    texts = [" ".join([*words[:7], "inserted", *words[7:]]), story.replace("Anna", "Mary Ann").replace("12", "15"),
+             story.replace("and then", "and only then"), story.replace("and then", "and"), " ".join(words[:7])]
+    docs = spark.createDataFrame(rows(map(around, texts)), SCHEMA)
+    found = contaminated_documents(docs, spark.createDataFrame([(1, story), (2, plain)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.reworded for r in found} == {(0, 2): False, (1, 1): True, (2, 1): False, (3, 1): False}
+
+
 def test_short_items_are_found(spark):
     rng = random.Random(12)
     items = [" ".join(sentence(rng, n)) for n in range(2, 14) for _ in range(5)] + ["What is 5 plus 7?"]
