@@ -30,7 +30,11 @@ _NUMBER = re.compile(
     r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<iso_date>\d{4}-\d\d-\d\d)|(?P<day_first>\d\d?[./]\d\d?[./]\d{4})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})|(?P<card>\d(?:[ -]?\d){12,18})"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
-    r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?))(?![\w]|[.-]\d)")
+    r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?))"
+    # The time may follow a date directly: 2021-02-28T10:00.
+    r"(?(iso_date)(?!(?!T\d)\w|[.-]\d)|(?!\w|[.-]\d))")
+#: Short numbers before what may be a card number.
+_BEFORE_CARD = re.compile(r"(?:\d{1,3} )+(?=\d{4})")
 
 
 class Permutation:
@@ -102,9 +106,11 @@ def _replace_number(kind: str, value: str, key: bytes) -> str | None:
         parts = [int(p) for p in value.split(".")]
         return ".".join(map(str, permute(int.from_bytes(bytes(parts)), 1 << 32).to_bytes(4))) if max(parts) < 256 else None
     if kind in ("iso_date", "day_first"):
-        fields = [int(p) for p in re.split(r"[-./]", value)]
+        a, b, c = (int(p) for p in re.split(r"[-./]", value))
+        # What cannot be day first, such as 12/25/2020, is read month first.
+        month_first = kind == "day_first" and b > 12
         try:
-            day = date(*(fields if kind == "iso_date" else reversed(fields))).toordinal()
+            day = date(*((a, b, c) if kind == "iso_date" else (c, a, b) if month_first else (c, b, a))).toordinal()
         except ValueError:
             return None
         if not _FIRST_DAY <= day <= _LAST_DAY:
@@ -112,7 +118,9 @@ def _replace_number(kind: str, value: str, key: bytes) -> str | None:
         # Both formats share one permutation: a date stays linked however it is written.
         day = date.fromordinal(_FIRST_DAY + Permutation(key, "date")(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
         between = re.search(r"[-./]", value)[0]
-        return day.isoformat() if kind == "iso_date" else day.strftime(f"%d{between}%m{between}%Y")
+        if kind == "iso_date":
+            return day.isoformat()
+        return day.strftime(f"%m{between}%d{between}%Y" if month_first else f"%d{between}%m{between}%Y")
     if kind == "card":
         if _luhn(plain[:-1]) != int(plain[-1]):
             return None
@@ -129,6 +137,15 @@ def _replace_number(kind: str, value: str, key: bytes) -> str | None:
     return _fill(value, _permute_text(plain, permute))
 
 
+def _card_prefixes(value: str) -> Iterator[str]:
+    """Shorter card numbers that digits such as an expiry date or a security code may follow, longest first."""
+    for separator in reversed(list(re.finditer("[ -]", value))):
+        prefix = value[:separator.start()]
+        # Rows of small numbers are no card.
+        if sum(map(str.isdigit, prefix)) >= 13 and min(map(len, re.split("[ -]", prefix))) >= 3:
+            yield prefix
+
+
 def replacer(key: bytes) -> Callable[[str], tuple[str, list[str]]]:
     """A function from a text to the text with pseudonyms and the kinds that it replaced."""
     number = lru_cache(1 << 16)(lambda kind, value: _replace_number(kind, value, key))
@@ -141,16 +158,25 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, list[str]]]:
             kinds.append("email")
             return local(match[1]) + match[2]
 
-        def one_number(match: re.Match) -> str:
-            new = number(match.lastgroup, match[0])
-            if new is None:
-                return match[0]
-            kinds.append(match.lastgroup)
-            return new
-
         if "@" in text:
             text = _EMAIL.sub(one_email, text)
-        return _NUMBER.sub(one_number, text), kinds
+        out, done, at = [], 0, 0
+        while match := _NUMBER.search(text, at):
+            kind, value, at = match.lastgroup, match[0], match.end()
+            new = number(kind, value)
+            if new is None and kind == "card":
+                for prefix in _card_prefixes(value):
+                    if new := number(kind, prefix):
+                        at = match.start() + len(prefix)
+                        break
+                else:
+                    if before := _BEFORE_CARD.match(value):
+                        at = match.start() + before.end()
+            if new is not None:
+                out += text[done:match.start()], new
+                kinds.append(kind)
+                done = at
+        return "".join([*out, text[done:]]), kinds
 
     return replace
 

@@ -78,6 +78,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert replacer(b"key")(texts[0])[0] == new[0] != replacer(b"other")(texts[0])[0]
 
 
+def test_pseudonyms_beside_other_numbers():
+    # Personal data made up for the test.
+    replace = replacer(b"key")
+    card = replace("4111 1111 1111 1111")[0]
+    for after in (" 12/27", " 123", " 12 27", ""):
+        for before in ("", "12 "):
+            new, kinds = replace(f"{before}4111 1111 1111 1111{after}")
+            assert (new, kinds) == (before + card + after, ["card"])
+    day = replace("2020-12-25")[0]
+    assert replace("at 2020-12-25T10:00Z") == (f"at {day}T10:00Z", ["iso_date"])
+    year, month, day_of_month = day.split("-")
+    assert replace("12/25/2020") == (f"{month}/{day_of_month}/{year}", ["day_first"])
+    for invalid in ("13/25/2020", "4111 1111 1111 1112 12/27", "2020-13-25T10:00", "2020-12-25Tx"):
+        assert replace(invalid) == (invalid, [])
+
+
 @pytest.fixture(scope="module")
 def items():
     return [(1, "When the small shop opens early in the morning, Anna buys 12 apples for 3 dollars each and then Anna gives half "
