@@ -5,7 +5,8 @@ Two classifiers look at different sides of a document: one at the words of its t
 becomes training data for the other. After the last round the two scores are calibrated together on labelled
 documents that neither has seen, and the result scores every document.
 
-The classifiers are fitted on a sample of bounded size, ``SAMPLE_DOCUMENTS``; all documents are scored.
+The classifiers are fitted on all labelled documents up to ``LABELLED_DOCUMENTS``, and label a pool of others, drawn
+separately; all documents are scored.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from riskflow.functions.stages import store
 from riskflow.sources.tables import read_table
 
-#: Expected number of documents that the classifiers are fitted on, with and without labels.
-SAMPLE_DOCUMENTS = 40_000
+#: Labelled documents that the classifiers are fitted on; if there are more, about so many are drawn.
+LABELLED_DOCUMENTS = 40_000
+#: Documents without label that the classifiers label for each other, drawn likewise.
+POOL_DOCUMENTS = 40_000
 ROUNDS = 2
 #: A classifier passes a document on if its score is this far from undecided.
 CONFIDENT = 0.97
@@ -31,12 +34,12 @@ TEXT_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 10
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]{2,}"
 #: A word that follows itself.
 _ECHO = r"(?<![\p{L}\p{N}])([\p{L}\p{N}]++)(?=[^\p{L}\p{N}]+\1(?![\p{L}\p{N}]))"
-#: Part of a sampled document's number that decides what it is for.
-_BUCKETS = 1_000_000
+_BUCKETS = 1 << 40
 
 
-def _number(doc_id: str = "doc_id") -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(_BUCKETS))
+def _drawn(wanted: int, available: int) -> Column:
+    """Whether a document is among about ``wanted`` of ``available``, or all if there are no more."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)) < int(min(1.0, wanted / max(available, 1)) * _BUCKETS)
 
 
 def with_views(docs: DataFrame) -> DataFrame:
@@ -90,15 +93,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Good documents have quality 1 and are not toxic; a label with a null in either is not used. Returns, per row
     of ``docs``, ``doc_id``, ``score`` (probability of being good), ``text_score`` and ``metadata_score`` (log-odds of
     either view) and ``accepted`` (score of at least 0.5). Null texts, sources and languages count as
-    empty. If the labels in the sample do not show both classes, nothing can be told apart: all scores are null and
+    empty. If the labels of these documents do not show both classes, nothing can be told apart: all scores are null and
     every document is accepted.
     """
-    part = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    sampled = _number() < int(part * _BUCKETS)
-    good = labels.where(sampled & F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & F.col("toxic").isNotNull()) \
+    good = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")).alias("good"))
+    marked = store(docs.where("doc_id is not null").select("doc_id").distinct().join(good, "doc_id", "left"), "quality-labels")
+    n_labelled, n_all = marked.agg(F.count("good"), F.count("*")).first()
+    chosen = marked.where(F.when(F.col("good").isNotNull(), _drawn(LABELLED_DOCUMENTS, n_labelled))
+                          .otherwise(_drawn(POOL_DOCUMENTS, n_all - n_labelled)))
     # The sample is small at any size of the corpus: few partitions keep the many short fitting jobs quick.
-    sample = store(with_views(docs.where(sampled)).join(good, "doc_id", "left"), "quality-sample").coalesce(8)
+    sample = store(with_views(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
+                   .join(F.broadcast(chosen), "doc_id"), "quality-sample").coalesce(8)
     # Of every five labelled documents one is kept for calibration.
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     labelled, calibration = sample.where(F.col("good").isNotNull() & ~held_out), sample.where(F.col("good").isNotNull() & held_out)

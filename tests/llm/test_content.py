@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskflow.llm import quality
 from riskflow.llm.decontamination import contaminated_documents, drop_contaminated
 from riskflow.llm.licenses import NOTICES, allowed_edits, find_notices, scan_licenses, seeds
 from riskflow.llm.pseudonyms import Permutation, _luhn, pseudonymise, replacer
@@ -150,6 +151,18 @@ def test_exact_copies_of_items_full_of_slots_are_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in range(3)}
 
 
+def test_few_labels_are_all_used(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 200)
+    monkeypatch.setattr(quality, "POOL_DOCUMENTS", 200)
+    # Bounds of the whole sample would leave about two of these labels.
+    rng = random.Random(14)
+    texts = [" ".join(w + "$$$" if i % 4 == 0 else w for w in sentence(rng, 20)) for i in range(20_000)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    found = quality_scores(docs, labels).select("doc_id", "accepted").collect()
+    assert sum(r.accepted == (r.doc_id % 4 > 0) for r in found) >= 0.97 * len(found)
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(9)
     texts = [" ".join(w + "$$$" if i % 4 == 0 else w for w in sentence(rng, 50)) for i in range(800)]
