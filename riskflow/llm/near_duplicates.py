@@ -53,6 +53,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nothing: their component is null and they are kept. Rows that repeat a doc_id share its group.
     Columns of ``docs`` other than ``doc_id`` and ``text`` are not read.
     """
+    return _grouped(docs, percent).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The groups of ``near_duplicates``, with the ``text_hash`` that tells rows of one doc_id apart."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sketched = store(docs.mapInArrow(_sketch, "doc_id long, text_hash long, n_shingles long, set_id long, "
                                               "sketch array<long>"), "sketches")
@@ -80,15 +85,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select("set_id", "component_id")
     return (sketched.join(labels, "set_id", "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "text_hash", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with all columns; of repeated rows, one stays."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    dropped = _grouped(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    same = (F.col("doc_id") == F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_hash"))
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,13 @@ def test_one_document_of_each_group_stays(spark, table):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_a_unique_text_stays_beside_a_copy_with_its_id(spark):
+    rng = random.Random(15)
+    copied, unique = (" ".join(sentence(rng, 60)) for _ in range(2))
+    docs = spark.createDataFrame([(1, copied), (2, copied + " end"), (2, unique)], "doc_id long, text string")
+    assert {tuple(r) for r in drop_near_duplicates(docs).collect()} == {(1, copied), (2, unique)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
