@@ -86,10 +86,15 @@ def find_notices(text: str) -> list[tuple[int, int, str, int]]:
                 known.append([low, high])
     found = []
     for notice, parts in stretches.items():
-        for low, high in parts:
-            while match := _pattern(notice).search(text, low, min(high, len(text))):
+        while parts:
+            low, high = parts.pop()
+            high = min(high, len(text))
+            if high - low < len(notice) - allowed_edits(notice):
+                continue
+            # The best match comes first; others may stand on either side of it.
+            if match := _pattern(notice).search(text, low, high):
                 found.append((match.start(), match.end(), NOTICES[notice], sum(match.fuzzy_counts)))
-                low = match.end()
+                parts += [low, match.start()], [match.end(), high]
     return sorted(found)
 
 

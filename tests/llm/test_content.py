@@ -47,6 +47,13 @@ def test_every_edited_notice_is_found():
             assert NOTICES[notice] in {label for _, _, label, _ in find_notices("xx yy " + "".join(text) + " zz")}
 
 
+def test_an_edited_notice_before_an_exact_one_is_found():
+    notice = "released under the mit license"
+    edited = notice.replace("under", "undor")
+    for text in (f"{edited} {notice}", f"{notice} {edited}"):
+        assert [(a, b) for a, b, label, _ in find_notices(text) if label == "mit"] == [(0, 30), (31, 61)]
+
+
 def test_phrases_count_words(spark):
     texts = ["Licensed CC-BY, all rights\nreserved. ALL RIGHTS RESERVED", "all rights", "é all rights reserved"]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows(texts) + odd_rows(), SCHEMA)).collect()}
