@@ -204,7 +204,7 @@ def _still_apart(met: DataFrame, shingles: DataFrame, groups: DataFrame, percent
 
 
 def _similar_pairs(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
-    """Pairs of sets of different components that reach the threshold."""
+    """Pairs of sets that reach the threshold: as many as it takes to connect all components that such pairs connect."""
     ids, component = (([t[c].to_numpy() for t in (left, right)]) for c in ("set_id", "component"))
     lists = [t["shingles"].combine_chunks() for t in (left, right)]
     size = [np.diff(x.offsets.to_numpy()) for x in lists]
@@ -226,11 +226,33 @@ def _similar_pairs(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
             part.append(matrix)
         shared += (part[0] @ part[1].T).astype(np.int32)
     near = 100 * shared.astype(np.int64) >= percent * (size[0][:, None] + size[1][None, :] - shared)
-    a, b = np.nonzero(near & (component[0][:, None] != component[1][None, :]))
+    a, b = _connecting(near & (component[0][:, None] != component[1][None, :]), *component)
     a, b = ids[0][a], ids[1][b]
     return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
+def _connecting(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a spanning forest over the components ``left`` of the rows and ``right`` of the columns."""
+    _, number = np.unique(np.concatenate((left, right)), return_inverse=True)
+    left, right = number[:len(left)], number[len(left):]
+    new, found = np.ones(number.max(initial=-1) + 1, bool), [np.zeros((2, 0), np.int64)]
+    for seed in range(len(new)):
+        waiting = [seed] if new[seed] else []
+        new[seed] = False
+        while waiting:
+            component = waiting.pop()
+            for matrix, own, other, turn in ((near, left, right, 1), (near.T, right, left, -1)):
+                rows = np.flatnonzero(own == component)
+                columns = np.flatnonzero(matrix[rows].any(axis=0) & new[other])
+                reached, first = np.unique(other[columns], return_index=True)
+                if len(reached):
+                    ends = columns[first]
+                    found.append(np.stack((rows[matrix[np.ix_(rows, ends)].argmax(axis=0)], ends))[::turn])
+                    new[reached] = False
+                    waiting += reached.tolist()
+    return tuple(np.concatenate(found, axis=1))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents under ``root`` that are 90 % similar."""
     return similar_groups(read_table(spark, root, "documents"))

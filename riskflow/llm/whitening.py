@@ -240,9 +240,9 @@ def principal_components(spark: SparkSession, matrix: np.ndarray, count: int) ->
 
     tasks = min(len(roots), spark.sparkContext.defaultParallelism)
     solved = spark.createDataFrame([(i,) for i in range(len(roots))], "root int").repartition(tasks).mapInArrow(
-        solve, "root int, vectors array<array<double>>").orderBy("root").collect()
+        solve, "root int, vectors array<array<double>>").collect()
     values = [root / (1 << bits) for root, copies in roots for _ in range(copies)]
-    return np.array(values[:count]), np.array([v for r in solved for v in r.vectors][:count])
+    return np.array(values[:count]), np.array([v for r in sorted(solved) for v in r.vectors][:count])
 
 
 def whiten(vectors: DataFrame, count: int = COMPONENTS) -> DataFrame:

@@ -66,6 +66,23 @@ def test_similar_sets_share_a_range():
                 assert keys[0] & keys[1]
 
 
+def test_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        left, right = rng.integers(0, 12, 20), rng.integers(0, 12, 15)
+        near = (rng.random((20, 15)) < 0.05) & (left[:, None] != right[None, :])
+        a, b = set_join._connecting(near, left, right)
+        assert near[a, b].all() and len(a) < 12
+
+        def groups(rows, columns):
+            group = list(range(12))
+            for x, y in zip(left[rows], right[columns], strict=True):
+                group = [group[x] if g == group[y] else g for g in group]
+            return {frozenset(i for i in range(12) if group[i] == g) for g in group}
+
+        assert groups(a, b) == groups(*np.nonzero(near))
+
+
 def test_partners_lie_in_neighbouring_bands():
     starts = size_bands(90)
     for size in range(1, 5000):
