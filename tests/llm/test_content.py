@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from riskflow.llm import quality
 from riskflow.llm.decontamination import contaminated_documents, drop_contaminated
 from riskflow.llm.licenses import NOTICES, allowed_edits, find_notices, scan_licenses, seeds
 from riskflow.llm.pseudonyms import Permutation, _luhn, pseudonymise, replacer
@@ -158,15 +157,14 @@ def test_exact_copies_of_items_full_of_slots_are_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in range(3)}
 
 
-def test_few_labels_are_all_used(spark, monkeypatch):
-    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 200)
-    monkeypatch.setattr(quality, "POOL_DOCUMENTS", 200)
+@pytest.mark.parametrize("pool", [200, None])
+def test_few_labels_are_all_used(spark, pool):
     # Bounds of the whole sample would leave about two of these labels.
     rng = random.Random(14)
     texts = [" ".join(w + "$$$" if i % 4 == 0 else w for w in sentence(rng, 20)) for i in range(20_000)]
     docs = spark.createDataFrame(rows(texts), SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)], "doc_id long, quality int, toxic int")
-    found = quality_scores(docs, labels).select("doc_id", "accepted").collect()
+    found = quality_scores(docs, labels, 200, pool).select("doc_id", "accepted").collect()
     assert sum(r.accepted == (r.doc_id % 4 > 0) for r in found) >= 0.97 * len(found)
 
 
@@ -181,3 +179,14 @@ def test_quality_on_held_out_documents(spark):
     assert len(found) == docs.count() and sum(r.accepted == (r.doc_id % 4 > 0) for r in unseen) >= 0.97 * len(unseen)
     assert quality_scores(docs, labels.where("quality = 1")).where("accepted").count() == docs.count()
     assert drop_low_quality(docs.limit(0), labels).count() == 0
+
+
+def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(19)
+    texts = [" ".join(w + "$$$" if i % 2 == 0 else w for w in sentence(rng, 50)) for i in range(400)]
+    table = rows(texts) + [(i + 1, t, "en", "s", 0, "again", "y", "z") for i, t, *_ in rows(texts)[:20:2]]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(100, 400)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(table, SCHEMA)
+    left = drop_low_quality(docs, labels)
+    assert left.columns == docs.columns
+    assert {i for i, *_ in left.collect()} >= set(range(1, 20, 2)) and left.where("shard = 'again'").count() == 0
