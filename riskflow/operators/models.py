@@ -6,7 +6,7 @@ through a VectorAssembler. Class weights come from the rows being fitted.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,6 +22,8 @@ BOOSTING_PRESETS = {
     "catboost": {"maxIter": 1000, "stepSize": 0.03, "maxDepth": 6, "subsamplingRate": 1.0,
                  "featureSubsetStrategy": "all"},
 }
+#: Boosting ends after so many rounds without a smaller validation loss.
+PATIENCE = 50
 EARLY_STOP_TOL = 1e-4
 
 
@@ -59,21 +61,48 @@ def fit_forest(train: DataFrame, features: list[str], trees: int = 500, depth: i
     return rf.fit(data)
 
 
-def fit_boosted(train: DataFrame, val: DataFrame, features: list[str], preset: str = "lightgbm", seed: int = 42):
-    """Boosted trees early-stopped on the validation rows (MLlib stops when the validation
-    loss no longer improves by more than the tolerance)."""
-    params = dict(BOOSTING_PRESETS[preset])
-    both = train.withColumn("is_val", F.lit(False)).unionByName(val.withColumn("is_val", F.lit(True)))
-    data = assemble(with_balanced_weight(both, fitted=train), features)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", validationIndicatorCol="is_val",
-                        validationTol=EARLY_STOP_TOL, seed=seed, **params)
-    return gbt.fit(data)
-
-
-def positive_score(model, df: DataFrame, features: list[str], key: str = "stay_id") -> DataFrame:
-    """(key, label, pred_proba) with the positive-class probability."""
+def best_round(losses: list[float], patience: int = PATIENCE) -> tuple[int, bool]:
+    """Rounds to keep, and whether ``patience`` rounds in a row did not improve on them."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_boosted(train: DataFrame, val: DataFrame, features: list[str], preset: str = "lightgbm", seed: int = 42,
+                patience: int = PATIENCE, **params) -> tuple[GBTClassificationModel, list[float]]:
+    """Boosted trees up to the round with the smallest loss on the validation rows, and the loss after each round that was tried.
+
+    Fitting goes on until ``patience`` rounds have not improved the loss, or to the end of the preset. As the first rounds of a longer fit equal
+    a shorter one, twice as many are fitted where the end is not in sight, and the best ones again at last. ``params`` replace those of the preset.
+    """
+    params = BOOSTING_PRESETS[preset] | params
+    data = assemble(with_balanced_weight(train), features).select("features", "label", "w").persist()
+    held_out = assemble(with_balanced_weight(val, fitted=train), features).select("features", "label", "w").persist()
+
+    def fit(rounds: int) -> GBTClassificationModel:
+        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", seed=seed, **params | {"maxIter": rounds}).fit(data)
+
+    rounds, settled = 2 * patience, False
+    while not settled and rounds < params["maxIter"]:
+        rounds = min(2 * rounds, params["maxIter"])
+        model = fit(rounds)
+        losses = model.evaluateEachIteration(held_out)
+        kept, settled = best_round(losses, patience)
+    if kept < rounds:
+        model = fit(kept)
+    data.unpersist()
+    held_out.unpersist()
+    return model, losses
+
+
+def positive_score(model, df: DataFrame, features: list[str], key: str | list[str] = "stay_id") -> DataFrame:
+    """(key columns, label, pred_proba) with the positive-class probability."""
     out = model.transform(assemble(df, features))
-    return out.select(key, "label", vector_to_array("probability")[1].alias("pred_proba"))
+    return out.select(*([key] if isinstance(key, str) else key), "label", vector_to_array("probability")[1].alias("pred_proba"))
 
 
 def importance_table(model, features: list[str]) -> list[tuple[str, float]]:

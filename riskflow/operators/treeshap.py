@@ -2,7 +2,7 @@
 
 The fitted ensemble is saved and its node table read back with Spark; node arrays (sized by
 the model, not the data) are shipped with the task function. Each Arrow batch of rows is
-explained in NumPy/Python inside ``mapInPandas``, so rows never leave their partition.
+explained as a whole in NumPy inside ``mapInPandas``, so rows never leave their partition.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Leaves, and array cells, that are worked on at once.
+_LEAVES, _CELLS = 4096, 1 << 21
+
+
 @dataclass
 class Tree:
     left: np.ndarray
@@ -72,79 +76,84 @@ def forest_trees(spark: SparkSession, model, folder: str) -> tuple[list[Tree], l
     return trees, ws
 
 
-def _extend(m, pz, po, pi):
-    m = [list(e) for e in m]
-    ln = len(m)
-    m.append([pi, pz, po, 1.0 if ln == 0 else 0.0])
-    for i in range(ln - 1, -1, -1):
-        m[i + 1][3] += po * m[i][3] * (i + 1) / (ln + 1)
-        m[i][3] = pz * m[i][3] * (ln - i) / (ln + 1)
-    return m
-
-
-def _unwind(m, i):
-    m = [list(e) for e in m]
-    ln = len(m) - 1
-    n = m[ln][3]
-    for j in range(ln - 1, -1, -1):
-        if m[i][2] != 0:
-            t = m[j][3]
-            m[j][3] = n * (ln + 1) / ((j + 1) * m[i][2])
-            n = t - m[j][3] * m[i][1] * (ln - j) / (ln + 1)
-        else:
-            m[j][3] = m[j][3] * (ln + 1) / (m[i][1] * (ln - j))
-    for j in range(i, ln):
-        m[j][0], m[j][1], m[j][2] = m[j + 1][0], m[j + 1][1], m[j + 1][2]
-    return m[:ln]
-
-
-def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add the tree's path-dependent Shapley values for row ``x`` into ``phi``."""
-    def recurse(j, m, pz, po, pi):
-        m = _extend(m, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(m)):
-                w = sum(e[3] for e in _unwind(m, i))
-                phi[m[i][0]] += scale * w * (m[i][2] - m[i][1]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        hot, cold = (tree.left[j], tree.right[j]) if x[f] <= tree.threshold[j] else (tree.right[j], tree.left[j])
-        iz = io = 1.0
-        k = next((i for i in range(1, len(m)) if m[i][0] == f), None)
-        if k is not None:
-            iz, io = m[k][1], m[k][2]
-            m = _unwind(m, k)
-        recurse(hot, m, iz * tree.cover[hot] / tree.cover[j], io, f)
-        recurse(cold, m, iz * tree.cover[cold] / tree.cover[j], 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray) -> tuple[np.ndarray, float]:
-    """Shapley values of the forest mean and its expected value."""
-    phi = np.zeros(len(x))
+@dataclass
+class Leaves:
+    """Leaves whose paths test the same number of inputs, one row per leaf and one column per input.
+
+    An input that a path tests several times has one interval (``low`` excluded, ``high`` included) and one ``share``: the
+    part of the training rows at its tests that went towards the leaf.
+    """
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+
+def leaf_tables(trees: list[Tree], weights: list[float]) -> list[Leaves]:
+    """All leaves of the ensemble, with their values weighted by their trees, grouped by how many inputs decide."""
+    paths: dict[int, list[tuple[dict, float]]] = {}
     total = sum(weights)
-    for t, w in zip(trees, weights):
-        tree_shap(t, x, phi, w / total)
-    base = sum(w * t.base() for t, w in zip(trees, weights)) / total
-    return phi, base
+    for tree, weight in zip(trees, weights, strict=True):
+        waiting: list[tuple[int, dict]] = [(0, {})]
+        while waiting:
+            node, tests = waiting.pop()
+            if tree.left[node] < 0:
+                if tests and tree.value[node]:
+                    paths.setdefault(len(tests), []).append((tests, tree.value[node] * weight / total))
+                continue
+            feature, threshold = int(tree.feature[node]), tree.threshold[node]
+            low, high, share = tests.get(feature, (-np.inf, np.inf, 1.0))
+            for child, interval in ((tree.left[node], (low, min(high, threshold))), (tree.right[node], (max(low, threshold), high))):
+                waiting.append((int(child), {**tests, feature: (*interval, share * tree.cover[child] / tree.cover[node])}))
+    tables = []
+    for found in paths.values():
+        low, high, share = np.moveaxis(np.array([list(tests.values()) for tests, _ in found]), 2, 0)
+        tables.append(Leaves(np.array([list(tests) for tests, _ in found]), low, high, share, np.array([v for _, v in found])))
+    return tables
+
+
+def shapley_values(tables: list[Leaves], rows: np.ndarray) -> np.ndarray:
+    """Path-dependent Shapley values of every row and input.
+
+    A leaf counts for a set of known inputs as the product of 1 or 0 for each known one (does the row lie in its interval?) and
+    of the training share for each unknown one. The Shapley value of such a product is an integral over the chance ``t`` of
+    an input to be known; the integrand is a polynomial in ``t``, for which a few Gauss-Legendre points give the exact integral.
+    """
+    result = np.zeros(rows.shape)
+    for leaves in tables:
+        n, inputs = leaves.feature.shape
+        points, weights = np.polynomial.legendre.leggauss((inputs + 1) // 2)
+        points, weights = (points + 1) / 2, weights / 2
+        unknown = leaves.share[:, :, None] * (1 - points)
+        for start in range(0, n, _LEAVES):
+            part = slice(start, start + _LEAVES)
+            feature = leaves.feature[part]
+            step = max(1, _CELLS // (feature.size * len(points)))
+            for at in range(0, len(rows), step):
+                values = rows[at:at + step, feature]
+                inside = (values > leaves.low[part]) & (values <= leaves.high[part])
+                factors = unknown[part] + inside[..., None] * points
+                others = (factors.prod(axis=2, keepdims=True) / factors) @ weights
+                gains = (inside - leaves.share[part]) * others * leaves.value[part][:, None]
+                cells = np.arange(len(values))[:, None] * rows.shape[1] + feature.ravel()
+                result[at:at + step] += np.bincount(cells.ravel(), gains.ravel(), len(values) * rows.shape[1]) \
+                    .reshape(len(values), -1)
+    return result
 
 
 def explain(df: DataFrame, trees: list[Tree], weights: list[float], features: list[str],
             key: str = "stay_id") -> DataFrame:
-    """(key, position, feature, contribution, base) for every row and input."""
+    """(key, position, feature, contribution, base) for every row and input; a missing input counts as 0."""
+    tables = leaf_tables(trees, weights)
+    base = sum(w * t.base() for t, w in zip(trees, weights, strict=True)) / sum(weights)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            keys, pos, names, vals, bases = [], [], [], [], []
-            x_all = pdf[features].to_numpy(dtype="float64", na_value=np.nan)
-            for r in range(len(pdf)):
-                phi, base = ensemble_shap(trees, weights, np.nan_to_num(x_all[r], nan=0.0))
-                keys.extend([pdf[key].iloc[r]] * len(features))
-                pos.extend(range(len(features)))
-                names.extend(features)
-                vals.extend(phi.tolist())
-                bases.extend([base] * len(features))
-            yield pd.DataFrame({key: keys, "position": np.array(pos, dtype="int32"), "feature": names,
-                                "contribution": vals, "base": bases})
+            values = shapley_values(tables, np.nan_to_num(pdf[features].to_numpy(dtype="float64", na_value=np.nan), nan=0.0))
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(features)),
+                                "position": np.tile(np.arange(len(features), dtype="int32"), len(pdf)),
+                                "feature": np.tile(np.array(features, dtype=object), len(pdf)),
+                                "contribution": values.ravel(), "base": base})
     schema = f"{key} long, position int, feature string, contribution double, base double"
     return df.select(key, *features).mapInPandas(run, schema)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.columns import seeded_unit
+from riskflow.functions.lineage import keep, materialize
 from riskflow.functions.ordering import global_rank
 from riskflow.operators import evaluate as V
 from riskflow.operators import linear as LIN
@@ -39,55 +44,109 @@ def _ranked_importance(spark: SparkSession, pairs: list[tuple[str, float]], top:
         .select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
+def _forest(spark: SparkSession, root: str):
+    """The class-balanced random forest (500 trees, depth 10, 2 rows per leaf), fitted once per session."""
+    pp, wide = model_ready(spark, root)
+    return keep(spark, "forest", root, lambda: MD.fit_forest(wide.where(F.col("split") == "train"), pp.kept))
+
+
 def forest_training(spark: SparkSession, root: str) -> DataFrame:
     """Class-balanced random forest (500 trees, depth 10, 2 rows per leaf); top-20 importances."""
+    return _ranked_importance(spark, MD.importance_table(_forest(spark, root), model_ready(spark, root)[0].kept))
+
+
+#: MLlib takes about 0.3 seconds for a round of boosting even on few rows; the presets allow 500 to 1000 rounds.
+BOOSTING_ROUNDS = 200
+
+
+def _boosted(spark: SparkSession, root: str, preset: str, rounds: int = BOOSTING_ROUNDS):
+    """The boosted trees of a preset and their validation losses, fitted once per session."""
     pp, wide = model_ready(spark, root)
-    fit = MD.fit_forest(wide.where(F.col("split") == "train"), pp.kept)
-    return _ranked_importance(spark, MD.importance_table(fit, pp.kept))
+    train, val = (wide.where(F.col("split") == part) for part in ("train", "val"))
+    rounds = min(rounds, MD.BOOSTING_PRESETS[preset]["maxIter"])
+    return keep(spark, f"boosted-{preset}-{rounds}", root, lambda: MD.fit_boosted(train, val, pp.kept, preset, maxIter=rounds))
+
 
+def boosted_training(spark: SparkSession, root: str, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
+    """Boosted trees with the settings of three libraries, each ended after 50 rounds without a smaller validation loss
+    or after ``rounds``. The presets are fitted at the same time.
 
-def boosted_training(spark: SparkSession, root: str, preset: str = "lightgbm") -> DataFrame:
-    """Boosted trees early-stopped on validation rows: trees used and validation metrics."""
+    One row per preset: validation AUC and average precision, ``trees`` kept, ``rounds`` tried and the smallest ``val_loss``."""
     pp, wide = model_ready(spark, root)
-    fit = MD.fit_boosted(wide.where(F.col("split") == "train"), wide.where(F.col("split") == "val"), pp.kept, preset)
-    scored = MD.positive_score(fit, wide.where(F.col("split") == "val"), pp.kept) \
-        .withColumns({"model_name": F.lit(preset), "model_version": F.lit(1), "split": F.lit("val")})
-    auc = V.roc_auc(scored).select("model_name", "auc")
-    ap = V.average_precision(scored).select("model_name", "ap")
-    return auc.join(ap, "model_name").withColumn("trees", F.lit(fit.getNumTrees))
+    with ThreadPoolExecutor(len(MD.BOOSTING_PRESETS)) as pool:
+        fits = list(pool.map(lambda preset: _boosted(spark, root, preset, rounds), MD.BOOSTING_PRESETS))
+    every = reduce(DataFrame.unionByName, [
+        MD.positive_score(model, wide.where(F.col("split") == "val"), pp.kept).withColumns(
+            {"model_name": F.lit(preset), "model_version": F.lit(1), "split": F.lit("val")})
+        for preset, (model, _) in zip(MD.BOOSTING_PRESETS, fits, strict=True)])
+    tried = [(preset, model.getNumTrees, len(losses), float(min(losses)))
+             for preset, (model, losses) in zip(MD.BOOSTING_PRESETS, fits, strict=True)]
+    return spark.createDataFrame(tried, "model_name string, trees int, rounds int, val_loss double") \
+        .join(V.roc_auc(every).select("model_name", "auc"), "model_name", "left") \
+        .join(V.average_precision(every).select("model_name", "ap"), "model_name", "left") \
+        .select("model_name", "auc", "ap", "trees", "rounds", "val_loss")
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Fit logistic, forest and boosted models; evaluate each on val and test. A family that
-    fails is reported with its error and does not stop the others."""
+FAMILIES = ("logistic", "random_forest", *MD.BOOSTING_PRESETS)
+
+
+def _family_fit(spark: SparkSession, root: str, name: str):
+    """The fitted model of a family and how much each input counts in it."""
     pp, wide = model_ready(spark, root)
     train = wide.where(F.col("split") == "train")
-    val = wide.where(F.col("split") == "val")
-    fits = {
-        "logistic": lambda: MD.fit_logistic(train, pp.kept),
-        "random_forest": lambda: MD.fit_forest(train, pp.kept),
-        "lightgbm": lambda: MD.fit_boosted(train, val, pp.kept, "lightgbm"),
-    }
-    scored, errors = None, []
-    for name, fit in fits.items():
+    if name == "logistic":
+        model = MD.fit_logistic(train, pp.kept)
+        spread = train.agg(*[F.stddev_pop(c).alias(c) for c in pp.kept]).first()
+        return model, [(f, abs(float(w)) * (spread[f] or 0.0)) for f, w in zip(pp.kept, model.coefficients.toArray(), strict=True)]
+    model = _forest(spark, root) if name == "random_forest" else _boosted(spark, root, name)[0]
+    return model, MD.importance_table(model, pp.kept)
+
+
+def compare_families(spark: SparkSession, root: str, fit: Callable, top: int = 10) -> DataFrame:
+    """Metrics and explanation of every family that ``fit`` can fit, per split; the error of the others."""
+    pp, wide = model_ready(spark, root)
+    parts = wide.select("stay_id", "label", "split", *pp.kept)
+
+    def attempt(name: str) -> tuple[DataFrame | None, list, str | None]:
         try:
-            m = fit()
-            s = MD.positive_score(m, wide.where(F.col("split").isin("val", "test")).select(
-                "stay_id", "label", "split", *pp.kept), pp.kept)
-            s = s.join(wide.select("stay_id", "split"), "stay_id").withColumns(
-                {"model_name": F.lit(name), "model_version": F.lit(1)})
-            s = s.persist()
-            s.count()
-            scored = s if scored is None else scored.unionByName(s)
-        except Exception as exc:  # a failing family is isolated and reported
-            errors.append((name, str(exc)[:500]))
-    if scored is None:
-        return spark.createDataFrame(errors, "model_name string, error string")
-    board = V.leaderboard(scored)
-    if errors:
-        err = spark.createDataFrame(errors, "model_name string, error string")
-        board = board.join(err, "model_name", "full_outer")
-    return board
+            model, importance = fit(spark, root, name)
+            scores = MD.positive_score(model, parts, pp.kept, ["stay_id", "split"]).withColumns(
+                {"label": F.col("label").cast("int"), "model_name": F.lit(name), "model_version": F.lit(1)})
+            return materialize(scores, f"scores-{name}"), sorted(importance, key=lambda f: (-f[1], f[0]))[:top], None
+        except Exception as error:  # one family that fails does not stop the others
+            return None, [], f"{type(error).__name__}: {error}"
+
+    with ThreadPoolExecutor(len(FAMILIES)) as pool:
+        found = dict(zip(FAMILIES, pool.map(attempt, FAMILIES), strict=True))
+    scored = [scores for scores, _, _ in found.values() if scores is not None]
+    explained = [(name, important) for name, (_, important, error) in found.items() if error is None]
+    errors = [(name, error) for name, (_, _, error) in found.items() if error is not None]
+    names = spark.createDataFrame([(n, s) for n in FAMILIES for s in ("train", "val", "test")], "model_name string, split string")
+    failed = spark.createDataFrame(errors, "model_name string, error string")
+    inputs = spark.createDataFrame(explained, "model_name string, explanation array<struct<feature:string,importance:double>>")
+    schema = "stay_id long, split string, label int, pred_proba double, model_name string, model_version int"
+    every = materialize(reduce(DataFrame.unionByName, scored, spark.createDataFrame([], schema)), "scores")
+    by = ["model_name", "split"]
+    threshold = V.threshold_at_recall(every.where("split = 'val'")).select("model_name", "threshold")
+    positive = (F.col("label") == 1), (F.col("pred_proba") >= F.col("threshold"))
+    hits = every.join(threshold, "model_name", "left").groupBy(*by).agg(
+        F.count("*").alias("n"), F.first("threshold").alias("threshold"),
+        (F.count_if(positive[0] & positive[1]) / F.nullif(F.count_if(positive[0]), F.lit(0))).alias("recall"),
+        (F.count_if(positive[0] & positive[1]) / F.nullif(F.count_if(positive[1]), F.lit(0))).alias("precision"),
+        F.avg((F.col("pred_proba") - F.col("label")) ** 2).alias("brier"))
+    return names.join(hits, by, "left").join(V.roc_auc(every, by=by).select(*by, "auc"), by, "left") \
+        .join(V.average_precision(every, by=by).select(*by, "ap"), by, "left") \
+        .join(inputs, "model_name", "left").join(failed, "model_name", "left") \
+        .select("model_name", "split", "n", "auc", "ap", "brier", "threshold", "recall", "precision", "explanation", "error")
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression, random forest and three boosted families on train, validation and test stays.
+
+    One row per family and split: AUC, average precision, Brier score, and recall and precision at the threshold that reaches 80 % recall on
+    validation stays. ``explanation`` has the ten inputs that count most: weight times spread in the logistic model, impurity gain in trees.
+    A family that fails has its ``error`` and no figures."""
+    return compare_families(spark, root, _family_fit)
 
 
 def importance_stability(spark: SparkSession, root: str, reps: int = 3, size: int = 200, top: int = 20) -> DataFrame:
@@ -158,7 +217,6 @@ def cross_validated_ap(spark: SparkSession, root: str, k: int = 5, seed: int = 4
     """Average precision per stratified fold of the class-balanced logistic regression fitted
     on the other folds after oversampling them; the mean is the row with fold -1."""
     from pyspark.ml.functions import array_to_vector
-    from riskflow.functions.lineage import materialize
     names, rows = train_vectors(spark, root)
     folds = materialize(S.stratified_folds(rows, k=k, seed=seed))
     scored = None
@@ -218,19 +276,14 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/comparison")
 
 
-EXPLAINED_FOREST = {"trees": 100, "depth": 5, "min_leaf": 2}
-
-
 def tree_contributions(spark: SparkSession, root: str) -> DataFrame:
-    """Exact path-dependent Shapley contributions of a class-balanced random forest's
-    positive-class probability, per stay and model input (with the forest's expected value).
+    """Exact path-dependent Shapley contributions to the positive-class probability of the forest
+    that ``forest_training`` fits, per stay and model input (with the forest's expected value).
 
-    The explained forest is compact (100 trees, depth 5) so per-row explanation stays cheap;
-    contributions plus ``base`` add up to the forest probability of each stay."""
+    Contributions plus ``base`` add up to the forest probability of each stay."""
     from riskflow.operators import treeshap as TS
     pp, wide = model_ready(spark, root)
-    fit = MD.fit_forest(wide.where(F.col("split") == "train"), pp.kept, **EXPLAINED_FOREST)
-    trees, weights = TS.forest_trees(spark, fit, f"{_run_root(spark, 'explained-forest')}/model")
+    trees, weights = TS.forest_trees(spark, _forest(spark, root), f"{_run_root(spark, 'explained-forest')}/model")
     return TS.explain(wide, trees, weights, pp.kept)
 
 
@@ -264,7 +317,6 @@ def oversampled_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42
     """Per fold: the oversampled training part and the real held-out part (both stored)."""
     from pyspark.ml.functions import array_to_vector
 
-    from riskflow.functions.lineage import materialize
     names, rows = train_vectors(spark, root)
     folds = materialize(S.stratified_folds(rows, k=k, seed=seed))
     out = []
@@ -283,8 +335,6 @@ def hyperparameter_search(spark: SparkSession, root: str, trials: int = 25, k: i
     """Seeded random search per boosted family: each setting's score is the mean average
     precision over stratified folds, each fold fitted on its oversampled training part and
     early-stopped and scored on its real held-out part. Trials run concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
-
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import vector_to_array
 

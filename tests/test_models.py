@@ -67,33 +67,66 @@ def test_tree_shap_matches_brute_force_shapley():
     from itertools import combinations
     from math import factorial
 
-    from riskflow.operators.treeshap import Tree, ensemble_shap
+    from riskflow.operators.treeshap import Tree, leaf_tables, shapley_values
 
-    # A small hand-built tree over three inputs (covers are node row counts).
-    t = Tree(left=np.array([1, 3, 5, -1, -1, -1, -1]), right=np.array([2, 4, 6, -1, -1, -1, -1]),
-             feature=np.array([0, 1, 2, 0, 0, 0, 0]), threshold=np.array([0.5, 0.2, -1.0, 0, 0, 0, 0]),
-             value=np.array([0, 0, 0, 0.1, 0.7, 0.4, 0.9]), cover=np.array([10.0, 6, 4, 2, 4, 1, 3]))
+    def grown(rng, depth):
+        """A random tree over four inputs that tests some of them several times."""
+        nodes = []
 
-    def cond(x, s, j=0):
+        def grow(cover, depth):
+            at = len(nodes)
+            nodes.append([-1, -1, int(rng.integers(4)), rng.standard_normal(), rng.random(), cover])
+            if depth and cover > 1:
+                left = int(rng.integers(1, cover))
+                nodes[at][:2] = grow(left, depth - 1), grow(cover - left, depth - 1)
+            return at
+
+        grow(60, depth)
+        return Tree(*(np.array(c) for c in zip(*nodes, strict=True)))
+
+    def cond(t, x, s, j=0):
         if t.left[j] < 0:
             return t.value[j]
         f = t.feature[j]
         if f in s:
-            return cond(x, s, t.left[j] if x[f] <= t.threshold[j] else t.right[j])
-        return (t.cover[t.left[j]] * cond(x, s, t.left[j]) + t.cover[t.right[j]] * cond(x, s, t.right[j])) / t.cover[j]
-
-    for x in [np.array([0.1, 0.9, 0.0]), np.array([0.9, 0.0, -2.0]), np.array([0.3, 0.1, 5.0])]:
-        phi, base = ensemble_shap([t], [1.0], x)
-        n = 3
-        for i in range(n):
-            others = [j for j in range(n) if j != i]
+            return cond(t, x, s, t.left[j] if x[f] <= t.threshold[j] else t.right[j])
+        return (t.cover[t.left[j]] * cond(t, x, s, t.left[j]) + t.cover[t.right[j]] * cond(t, x, s, t.right[j])) / t.cover[j]
+
+    rng = np.random.default_rng(6)
+    trees, weights = [grown(rng, depth) for depth in (0, 1, 3, 7)], [1.0, 2.0, 0.5, 1.5]
+    rows = rng.standard_normal((20, 4))
+    rows[0, trees[1].feature[0]] = trees[1].threshold[0]
+    found = shapley_values(leaf_tables(trees, weights), rows)
+    for x, phi in zip(rows, found, strict=True):
+        for i in range(4):
             want = 0.0
-            for k in range(n):
-                for s in combinations(others, k):
-                    w = factorial(k) * factorial(n - k - 1) / factorial(n)
-                    want += w * (cond(x, set(s) | {i}) - cond(x, set(s)))
+            for k in range(4):
+                for s in combinations([j for j in range(4) if j != i], k):
+                    w = factorial(k) * factorial(3 - k) / factorial(4)
+                    want += w * sum(u * (cond(t, x, {*s, i}) - cond(t, x, set(s))) for t, u in zip(trees, weights, strict=True)) / 5
             assert abs(phi[i] - want) < 1e-12
-        assert abs(base + phi.sum() - t.predict(x)) < 1e-12
+        full = sum(u * (t.predict(x) - t.base()) for t, u in zip(trees, weights, strict=True)) / 5
+        assert abs(phi.sum() - full) < 1e-12
+
+
+def test_boosting_outlasts_a_plateau_shorter_than_its_patience():
+    falling = [1.0, 0.9, 0.8]
+    assert MD.best_round([*falling, *[0.85] * 49, 0.7, *[0.75] * 10]) == (53, False)
+    assert MD.best_round([*falling, *[0.85] * 50, 0.7]) == (3, True)
+    assert MD.best_round([*falling, *[0.8] * 50]) == (3, True)
+
+
+def test_boosted_trees_end_at_their_best_round(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((300, 2))
+    y = (x[:, 0] + 0.8 * rng.standard_normal(300) > 0.5).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(300)], "stay_id long, label int, a double, b double")
+    train, val = df.where("stay_id < 200"), df.where("stay_id >= 200")
+    model, losses = MD.fit_boosted(train, val, ["a", "b"], patience=4, maxDepth=2, stepSize=0.3)
+    kept, settled = MD.best_round(losses, 4)
+    assert settled and model.getNumTrees == kept < len(losses)
+    held_out = MD.assemble(MD.with_balanced_weight(val, fitted=train), ["a", "b"])
+    assert model.evaluateEachIteration(held_out) == pytest.approx(losses[:kept])
 
 
 def test_random_search_is_seeded_and_marks_best(spark):
