@@ -3,7 +3,9 @@
 Each Arrow batch is turned into a NumPy matrix and reduced to K x K sums (pair counts,
 sums, sums of squares and cross products over rows where both columns are present); the
 per-batch matrices are then summed by Spark. Output is sized by the number of column pairs,
-never by the rows, so wide correlation matrices need no pairwise self-join.
+never by the rows, so wide correlation matrices need no pairwise self-join. Values are counted from
+the smallest of their column: sums stay small where the mean is large against the spread, and a
+constant column sums to exactly zero.
 """
 
 from __future__ import annotations
@@ -44,9 +46,11 @@ def _pair_sums(k: int):
 
 
 def pairwise_sums(df: DataFrame, cols: list[Column]) -> DataFrame:
-    """Summed co-moments for every ordered pair (a, b) of the given numeric expressions."""
+    """Co-moments, counted from each column's minimum, for every ordered pair (a, b) of the given numeric expressions."""
     k = len(cols)
-    narrow = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    narrow = df.select(*[F.nanvl(c.cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(cols)])
+    least = narrow.agg(*[F.min(c).alias(c) for c in narrow.columns]).first()
+    narrow = narrow.select(*[(F.col(c) - F.lit(least[c])).alias(c) if least[c] else F.col(c) for c in narrow.columns])
     parts = narrow.mapInPandas(_pair_sums(k), PAIR_SCHEMA)
     return parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
 
@@ -57,8 +61,8 @@ def pearson(sums: DataFrame) -> DataFrame:
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    eps = 1e-12
-    ok = (n >= 2) & (va > eps * F.greatest(F.col("saa"), F.lit(1.0))) & (vb > eps * F.greatest(F.col("sbb"), F.lit(1.0)))
+    # What is left of equal values after rounding is not variance.
+    ok = (n >= 2) & (va > 1e-12 * F.col("saa")) & (vb > 1e-12 * F.col("sbb"))
     r = F.when(ok, cov / F.sqrt(va * vb))
     r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
     return sums.select("a", "b", "n", r.alias("r"))

@@ -6,6 +6,10 @@ column; pairwise statistics use summed co-moment matrices (``functions.moments``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +17,8 @@ from pyspark.sql import types as T
 from riskflow.functions.moments import pairwise_sums, pearson
 from riskflow.functions.quantiles import exact_quantiles
 
+#: Standard deviations beyond which a Gaussian is zero in double precision.
+_REACH = 39.0
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -144,25 +150,33 @@ def histograms(df: DataFrame, bins: int = 40, top: int = 24) -> DataFrame:
 def density(df: DataFrame, points: int = 200, top: int = 24) -> DataFrame:
     """Gaussian KDE (Scott bandwidth s * m^(-1/5)) on an even grid from min to max.
 
-    Each value is expanded to the grid inside the aggregation stage, so only per-task
-    partial sums of (column, point) are shuffled.
+    A task adds up the kernels of its distinct values in NumPy, each at the grid points that it reaches in double
+    precision, and returns one partial sum per column and point.
     """
     cols = _most_complete(df, top)
     long = long_values(df.withColumn("__k", F.lit(0)), cols, key="__k").where(F.col("value").isNotNull())
-    st = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
-                                     F.count(F.lit(1)).alias("m"), F.stddev_samp("value").alias("s"))
-    st = st.where((F.col("m") >= 2) & (F.col("hi") > F.col("lo")) & (F.col("s") > 0)) \
-        .withColumn("h", F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2)))
-    j = long.join(F.broadcast(st), "feature")
-    g = j.select("feature", "value", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    gx = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-    gx = F.when(F.col("point") == points - 1, F.col("hi")).otherwise(gx)
-    u = (gx - F.col("value")) / F.col("h")
-    agg = g.groupBy("feature", "point").agg(F.sum(F.exp(-u * u / 2)).alias("k"), F.first(gx).alias("x"))
-    out = agg.join(F.broadcast(st.select("feature", "m", "h")), "feature")
-    import math
-    return out.select("feature", F.col("point").cast("int"), "x",
-                      (F.col("k") / (F.col("m") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+    stats = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                        F.count(F.lit(1)).alias("m"), F.stddev_samp("value").alias("s")) \
+        .where((F.col("m") >= 2) & (F.col("hi") > F.col("lo")) & (F.col("s") > 0)).collect()
+    grids = {r.feature: (np.linspace(r.lo, r.hi, points), r.s * r.m ** -0.2, r.m) for r in stats}
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {name: np.zeros(points) for name in grids}
+        for batch in batches:
+            for name, (grid, h, m) in grids.items():
+                values = batch[name].to_numpy(dtype="float64", na_value=np.nan)
+                values, counts = np.unique(values[~np.isnan(values)], return_counts=True)
+                reach = np.searchsorted(values, [grid - _REACH * h, grid + _REACH * h])
+                for i, (start, end) in enumerate(reach.T):
+                    total[name][i] += counts[start:end] @ np.exp(-((grid[i] - values[start:end]) / h) ** 2 / 2)
+        for name, (grid, h, m) in grids.items():
+            yield pd.DataFrame({"feature": name, "point": np.arange(points, dtype="int32"), "x": grid,
+                                "density": total[name] / (m * h * np.sqrt(2 * np.pi))})
+
+    names = [c for c in cols if c in grids]
+    return df.select(*[F.col(c).cast("double").alias(c) for c in names]) \
+        .mapInPandas(add, "feature string, point int, x double, density double") \
+        .groupBy("feature", "point", "x").agg(F.sum("density").alias("density"))
 
 
 LABEL_NAMES = ["target", "label", "outcome", "event", "deteriorated"]

@@ -20,30 +20,29 @@ from riskflow.functions.columns import seeded_unit
 from riskflow.functions.ordering import global_rank
 
 BLOCK_ROWS = 20_000
+#: Distances that a task computes at once (32 MB).
+STRIP_CELLS = 1 << 22
 
 
 def _block_topk(k: int):
+    """Search of one block for the k nearest rows of another, in strips, so that a task holds few distances at a time."""
     def run(key, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "nid": pd.Series([], dtype="int64"),
-                                 "d2": pd.Series([], dtype="float64")})
-        xq = np.stack(q["qf"].to_numpy()).astype("float64")
-        xc = np.stack(c["cf"].to_numpy()).astype("float64")
-        qid = q["qi"].to_numpy()
-        cid = c["ci"].to_numpy()
-        d2 = (xq * xq).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2.0 * xq @ xc.T
-        d2 = np.maximum(d2, 0.0)
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        out_q, out_n, out_d = [], [], []
-        kk = min(k, len(cid))
-        for i in range(len(qid)):
-            order = np.lexsort((cid, d2[i]))[:kk]
-            order = [j for j in order if np.isfinite(d2[i, j])]
-            out_q.extend([qid[i]] * len(order))
-            out_n.extend(cid[order].tolist())
-            out_d.extend(d2[i, order].tolist())
-        return pd.DataFrame({"qid": np.array(out_q, dtype="int64"), "nid": np.array(out_n, dtype="int64"),
-                             "d2": np.array(out_d, dtype="float64")})
+        found = {"qid": [np.zeros(0, "int64")], "nid": [np.zeros(0, "int64")], "d2": [np.zeros(0)]}
+        if len(q) and len(c):
+            c = c.sort_values("ci")
+            xc, cid = np.stack(c["cf"].to_numpy()).astype("float64"), c["ci"].to_numpy()
+            for start in range(0, len(q), max(1, STRIP_CELLS // len(c))):
+                part = q.iloc[start:start + max(1, STRIP_CELLS // len(c))]
+                xq, qid = np.stack(part["qf"].to_numpy()).astype("float64"), part["qi"].to_numpy()
+                d2 = np.maximum((xq * xq).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2.0 * xq @ xc.T, 0.0)
+                d2[qid[:, None] == cid[None, :]] = np.inf
+                # Candidates are in the order of their ids, which a stable sort keeps among equal distances.
+                nearest = np.argsort(d2, axis=1, kind="stable")[:, :k]
+                best = np.take_along_axis(d2, nearest, axis=1)
+                row, column = np.nonzero(np.isfinite(best))
+                for name, values in (("qid", qid[row]), ("nid", cid[nearest[row, column]]), ("d2", best[row, column])):
+                    found[name].append(values)
+        return pd.DataFrame({name: np.concatenate(values) for name, values in found.items()})
     return run
 
 

@@ -194,27 +194,41 @@ def stream_running_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- drift
 
 def drift_stream(stream: DataFrame, n_features: int, names: DataFrame, out: str, checkpoint: str,
-                 report: Callable[[DataFrame, DataFrame], DataFrame], available_now: bool = True):
-    """After each batch: keep the received lines and recompute the drift report over all of
-    them; one report row per batch id."""
+                 report: Callable[[DataFrame, DataFrame, int, DataFrame], DataFrame], windows: tuple[int, int],
+                 available_now: bool = True):
+    """After each batch, the drift report over all lines received so far; one report row per batch id.
+
+    What the report needs of earlier lines is kept in ``out/state``: as many of the first and of the latest usable lines as
+    ``windows`` says, and how many there were. A batch reads the state of the one before it and writes its own, so its work does
+    not grow with the log and a replayed batch changes nothing. A line is expected to arrive once."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("seq", "line"), f"{out}/lines", batch_id)
-        seen = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") <= batch_id) \
-            .dropDuplicates(["seq"]).select("seq", "line")
-        rep = report(L.vector_lines(seen, n_features), names)
-        _write_batch(rep.withColumn("received_lines", F.lit(None).cast("long")), f"{out}/reports", batch_id)
+        new = L.vector_lines(batch, n_features).select("seq", "feature_vector").persist()
+        state = new.select(F.lit("").alias("part"), "*", F.lit(0).cast("long").alias("n")).limit(0)
+        if batch_id:
+            state = spark.read.schema(state.schema).parquet(f"{out}/state/batch_id={batch_id - 1}")
+        # The count stands in every row; there is none as long as no line was usable.
+        n = new.count() + (state.agg(F.max("n")).first()[0] or 0)
+        parts = [state.where(F.col("part") == part).select("seq", "feature_vector").unionByName(new).orderBy(order).limit(most)
+                 .select(F.lit(part).alias("part"), "*", F.lit(n).cast("long").alias("n"))
+                 for part, order, most in (("first", F.col("seq"), windows[0]), ("latest", F.col("seq").desc(), windows[1]))]
+        _write_batch(parts[0].unionByName(parts[1]), f"{out}/state", batch_id)
+        new.unpersist()
+        kept = spark.read.schema(state.schema).parquet(f"{out}/state/batch_id={batch_id}")
+        found = report(kept.where("part = 'first'"), kept.where("part = 'latest'"), n, names)
+        _write_batch(found.withColumn("received_lines", F.lit(n).cast("long")), f"{out}/reports", batch_id)
     return run_batches(stream, handle, checkpoint, available_now=available_now)
 
 
-def stream_drift(spark: SparkSession, root: str) -> DataFrame:
-    from riskflow.plans.monitoring import drift_report_of
+def stream_drift(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The drift report after the last batch of the log table, read as a stream."""
+    from riskflow.plans.monitoring import LIVE_LINES, REFERENCE_LINES, drift_report_of
     run = run_folder(spark, "drift")
     coef = spark.read.parquet(table_path(root, "model_coefficients"))
     names = coef.select("position", "feature")
-    drift_stream(table_stream(spark, root, "prediction_log"), coef.count(), names, run, f"{run}/_checkpoint",
-                 drift_report_of)
+    drift_stream(table_stream(spark, root, "prediction_log", max_files), coef.count(), names, run, f"{run}/_checkpoint",
+                 drift_report_of, (REFERENCE_LINES, LIVE_LINES))
     reports = spark.read.parquet(f"{run}/reports")
     last = reports.agg(F.max("batch_id")).collect()[0][0]
     return reports.where(F.col("batch_id") == last).drop("batch_id", "received_lines")

@@ -170,3 +170,22 @@ def test_class_weights_of_validation_rows_come_from_training_rows(spark):
     val = spark.createDataFrame([(1,), (1,), (0,)], "label int")
     got = sorted(tuple(r) for r in with_balanced_weight(val, fitted=train).collect())
     assert got == [(0, pytest.approx(4 / 6)), (1, 2.0), (1, 2.0)]
+
+
+def test_a_failing_family_leaves_the_comparison_whole(spark):
+    from riskflow.plans import training
+    from tests.conftest import data_dir
+
+    def fit(spark, root, name):
+        if name != "logistic":
+            raise RuntimeError(f"no {name} today")
+        return training._family_fit(spark, root, name)
+
+    board = training.compare_families(spark, data_dir("sf0.01"), fit)
+    rows = board.collect()
+    assert len(rows) == 3 * len(training.FAMILIES) and {r.split for r in rows} == {"train", "val", "test"}
+    for r in rows:
+        if r.model_name == "logistic":
+            assert r.error is None and r.n > 0 and len(r.explanation) == 10 and 0 <= r.brier <= 1
+        else:
+            assert r.error == f"RuntimeError: no {r.model_name} today" and r.n is None and r.explanation is None
