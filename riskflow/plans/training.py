@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions.columns import seeded_unit
 from riskflow.functions.lineage import keep, materialize
 from riskflow.functions.ordering import global_rank
 from riskflow.operators import evaluate as V
-from riskflow.operators import linear as LIN
 from riskflow.operators import models as MD
 from riskflow.operators import sampling as S
 from riskflow.operators import smote as SM
 from riskflow.plans.preprocessing import _fitted
-from riskflow.plans.scoring import _contributions, linear_model
-from riskflow.plans.splits import matrix_with_split
+from riskflow.plans.scoring import _contributions
 
 
 def model_ready(spark: SparkSession, root: str):
@@ -28,10 +27,15 @@ def model_ready(spark: SparkSession, root: str):
     return model, model.transform_wide(fm)
 
 
+def _logistic(spark: SparkSession, root: str):
+    """The class-balanced L2 logistic regression, fitted once per session."""
+    pp, wide = model_ready(spark, root)
+    return keep(spark, "logistic", root, lambda: MD.fit_logistic(wide.where(F.col("split") == "train"), pp.kept))
+
+
 def logistic_training(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the class-balanced L2 logistic regression, intercept at position -1."""
-    pp, wide = model_ready(spark, root)
-    fit = MD.fit_logistic(wide.where(F.col("split") == "train"), pp.kept)
+    pp, fit = model_ready(spark, root)[0], _logistic(spark, root)
     rows = [(i, f, float(c)) for i, (f, c) in enumerate(zip(pp.kept, fit.coefficients.toArray()))]
     rows.append((-1, "(intercept)", float(fit.intercept)))
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
@@ -95,7 +99,7 @@ def _family_fit(spark: SparkSession, root: str, name: str):
     pp, wide = model_ready(spark, root)
     train = wide.where(F.col("split") == "train")
     if name == "logistic":
-        model = MD.fit_logistic(train, pp.kept)
+        model = _logistic(spark, root)
         spread = train.agg(*[F.stddev_pop(c).alias(c) for c in pp.kept]).first()
         return model, [(f, abs(float(w)) * (spread[f] or 0.0)) for f, w in zip(pp.kept, model.coefficients.toArray(), strict=True)]
     model = _forest(spark, root) if name == "random_forest" else _boosted(spark, root, name)[0]
@@ -163,39 +167,42 @@ def importance_stability(spark: SparkSession, root: str, reps: int = 3, size: in
         .select(F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_abs", "std_abs")
 
 
-def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, top: int = 20,
-                           seed: int = 42) -> DataFrame:
-    """Drop in average precision of the portable linear model on validation stays when one
-    input is shuffled; mean and std over ``repeats`` seeded permutations, top ``top``.
+def permutation_drops(rows: DataFrame, weights: list[float], repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Drop in average precision of a linear model when one input is shuffled, per ``rep`` and input ``j``.
 
-    A permutation pairs each row's position in stay order with the row at the same position
-    in a seeded hash order (an equi-join on position), and only the shuffled input's term
-    of the logit changes, so every (repeat, input) score is one column expression.
+    ``rows`` has ``stay_id``, ``label`` and the array ``x``. Rows are numbered once; repeat r gives row p the input of row
+    ``(a p + c) mod n``, a permutation as a and n have no common divisor. Only the shuffled input's term of the
+    score changes, so every (repeat, input) score is one column expression.
     """
-    model = linear_model(spark, root)
-    val = LIN.with_z(matrix_with_split(spark, root).where(F.col("split") == "val"), model, "z")
-    val = val.select("stay_id", "label", "z", LIN.logit_of(F.col("z"), model).alias("logit"))
-    base = V.average_precision(val.select(F.lit("base").alias("g"), "label", F.col("logit").alias("s")),
-                               by=["g"], score="s").first()["ap"]
-    a = global_rank(val, ["stay_id"], "pos")
-    parts = []
-    for r in range(repeats):
-        b = global_rank(val.select("stay_id", "z").withColumn("__u", seeded_unit(seed + r, "stay_id")),
-                        ["__u", "stay_id"], "pos").select("pos", F.col("z").alias("zd"))
-        parts.append(a.join(b, "pos").withColumn("rep", F.lit(r)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    w = F.array(*[F.lit(x) for x in model.weights])
-
-    exploded = allp.select("rep", "label", F.posexplode(F.zip_with(
-        F.zip_with(F.col("zd"), F.col("z"), lambda d, z: d - z), w, lambda dz, wj: dz * wj)).alias("j", "delta"),
-        "logit")
-    exploded = exploded.withColumn("s", F.col("logit") + F.col("delta"))
-    ap = V.average_precision(exploded, by=["rep", "j"], score="s")
-    names = spark.createDataFrame(list(enumerate(model.features)), "j int, feature string")
-    drops = ap.select("rep", "j", (F.lit(base) - F.col("ap")).alias("drop")).join(F.broadcast(names), "j")
-    agg = drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
+    weight = F.array(*map(F.lit, weights))
+    scored = rows.withColumn("s", F.aggregate(F.zip_with("x", weight, lambda x, w: x * w), F.lit(0.0), lambda total, term: total + term))
+    ranked = global_rank(scored.select("stay_id", "label", "x", "s"), ["stay_id"], "pos")
+    n = ranked.count()
+    base = V.average_precision(ranked.withColumn("g", F.lit(0)), by=["g"], score="s").first()
+    rng = random.Random(seed)
+    steps: list[tuple[int, int]] = []
+    while n and len(steps) < repeats:
+        step = rng.randrange(1, n + 1)
+        if gcd(step, n) == 1:
+            steps.append((step, rng.randrange(n)))
+    moves = F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(c).cast("long").alias("c")) for a, c in steps])
+    moved = ranked.select("label", "x", "s", "pos", F.posexplode(moves).alias("rep", "move")) \
+        .withColumn("source", (F.col("move.a") * F.col("pos") + F.col("move.c")) % n + 1)
+    given = moved.join(ranked.select(F.col("pos").alias("source"), F.col("x").alias("other")), "source")
+    change = F.zip_with(F.zip_with("other", "x", lambda o, x: o - x), weight, lambda d, w: d * w)
+    every = given.select("rep", "label", "s", F.posexplode(change).alias("j", "change")).withColumn("s", F.col("s") + F.col("change"))
+    return V.average_precision(every, by=["rep", "j"], score="s").select("rep", "j", (F.lit(base.ap if base else None) - F.col("ap")).alias("drop"))
+
+
+def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, top: int = 20, seed: int = 42) -> DataFrame:
+    """Drop in average precision of the logistic model that ``logistic_training`` fits, on validation stays, when one
+    input is shuffled; mean and std over ``repeats`` seeded permutations, top ``top``."""
+    pp, wide = model_ready(spark, root)
+    val = wide.where(F.col("split") == "val").select("stay_id", "label", F.array(*[F.col(c).cast("double") for c in pp.kept]).alias("x"))
+    drops = permutation_drops(val, [float(w) for w in _logistic(spark, root).coefficients.toArray()], repeats, seed)
+    names = spark.createDataFrame(list(enumerate(pp.kept)), "j int, feature string")
+    agg = drops.join(F.broadcast(names), "j").groupBy("feature") \
+        .agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
     win = Window.orderBy(F.col("mean_drop").desc(), "feature")
     return agg.orderBy(F.col("mean_drop").desc(), "feature").limit(top) \
         .select(F.row_number().over(win).cast("int").alias("rank"), "feature", "mean_drop", "std_drop")

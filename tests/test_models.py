@@ -189,3 +189,15 @@ def test_a_failing_family_leaves_the_comparison_whole(spark):
             assert r.error is None and r.n > 0 and len(r.explanation) == 10 and 0 <= r.brier <= 1
         else:
             assert r.error == f"RuntimeError: no {r.model_name} today" and r.n is None and r.explanation is None
+
+
+def test_permuting_the_planted_input_costs_most(spark):
+    from riskflow.plans.training import permutation_drops
+    rng = np.random.default_rng(12)
+    x = rng.standard_normal((240, 3))
+    y = (x[:, 1] > 0.8).astype(int)
+    rows = spark.createDataFrame([(i, int(y[i]), x[i].tolist()) for i in range(240)], "stay_id long, label int, x array<double>")
+    drops = permutation_drops(rows, [0.1, 2.0, 0.0], repeats=6).collect()
+    mean = [np.mean([r["drop"] for r in drops if r.j == j]) for j in range(3)]
+    assert len(drops) == 18 and mean[1] > 0.5 and abs(mean[0]) < 0.1 and mean[2] == pytest.approx(0, abs=1e-12)
+    assert len({round(r["drop"], 9) for r in drops if r.j == 1}) > 1
