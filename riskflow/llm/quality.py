@@ -69,6 +69,8 @@ def with_views(docs: DataFrame) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: str, name: str) -> LogisticRegressionModel:
+    # The vectors that the fit before left on the driver are garbage, but too large to be freed by the JVM's short collections.
+    rows.sparkSession._jvm.System.gc()
     # One insult decides about a page of harmless words: an L1 penalty leaves weight only on words that tell something.
     return LogisticRegression(featuresCol=features, labelCol="good", maxIter=40, regParam=0.001 if name == "text" else 0.002,
                               elasticNetParam=1.0 if name == "text" else 0.0,
