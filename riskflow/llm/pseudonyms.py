@@ -33,6 +33,10 @@ _NUMBER = re.compile(
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?))"
     # The time may follow a date directly: 2021-02-28T10:00.
     r"(?(iso_date)(?!(?!T\d)\w|[.-]\d)|(?!\w|[.-]\d))")
+#: Country calling codes of one and two digits; all others have three.
+_CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49",
+                  "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86",
+                  "90", "91", "92", "93", "94", "95", "98")
 #: Short numbers before what may be a card number.
 _BEFORE_CARD = re.compile(r"(?:\d{1,3} )+(?=\d{4})")
 
@@ -98,6 +102,19 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _permute_ssn(digits: str, permute: Permutation) -> str | None:
+    """A social security number for another; taxpayer numbers, which start with 9, stay among themselves."""
+    area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
+    if area >= 900:
+        return f"9{permute(int(digits[1:]), 10 ** 8):08d}"
+    if area in (0, 666) or not group or not serial:
+        return None
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    place, serial = divmod(permute(place, 898 * 99 * 9999), 9999)
+    area, group = divmod(place, 99)
+    return f"{area + 1 + (area >= 665):03d}{group + 1:02d}{serial + 1:04d}"
+
+
 def _replace_number(kind: str, value: str, key: bytes) -> str | None:
     """The pseudonym of a value, or None if the value is not valid."""
     permute = Permutation(key, kind)
@@ -132,9 +149,12 @@ def _replace_number(kind: str, value: str, key: bytes) -> str | None:
         account = _permute_text(plain[4:], permute)
         return _fill(value, plain[:2] + _iban_check(plain[:2], account) + account)
     if kind == "phone":
-        country = len(re.match(r"\+?\d*", value)[0].lstrip("+")) if value[0] == "+" else 0
-        return _fill(value, plain[:country] + _permute_text(plain[country:], permute)) if 7 <= len(plain) <= 15 else None
-    return _fill(value, _permute_text(plain, permute))
+        if not 7 <= len(plain) <= 15:
+            return None
+        country = 0 if value[0] != "+" else next((n for n in (1, 2) if plain[:n] in _CALLING_CODES), 3)
+        return _fill(value, plain[:country] + _permute_text(plain[country:], permute))
+    new = _permute_ssn(plain, permute)
+    return new and _fill(value, new)
 
 
 def _card_prefixes(value: str) -> Iterator[str]:
