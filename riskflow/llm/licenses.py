@@ -86,15 +86,22 @@ def find_notices(text: str) -> list[tuple[int, int, str, int]]:
                 known.append([low, high])
     found = []
     for notice, parts in stretches.items():
+        edits, reach = allowed_edits(notice), 4 * len(notice)
         while parts:
             low, high = parts.pop()
             high = min(high, len(text))
-            if high - low < len(notice) - allowed_edits(notice):
+            if high - low < len(notice) - edits:
                 continue
-            # The best match comes first; others may stand on either side of it.
-            if match := _pattern(notice).search(text, low, high):
+            # The best match comes first, and others may stand on either side of it. A long stretch is searched
+            # piece by piece, each long enough to show what its last match becomes with the text that follows.
+            near = min(high, low + reach)
+            while (match := _pattern(notice).search(text, low, near)) and near < min(high, match.end() + edits):
+                near = min(high, match.end() + edits)
+            if match:
                 found.append((match.start(), match.end(), NOTICES[notice], sum(match.fuzzy_counts)))
                 parts += [low, match.start()], [match.end(), high]
+            elif near < high:
+                parts.append([near - len(notice) - edits, high])
     return sorted(found)
 
 
