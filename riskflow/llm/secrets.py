@@ -42,6 +42,8 @@ RULES = (
 BASE = ("assign", "access", "hex")
 #: A part of a pattern with more variants than this counts as unknown text.
 _MOST_VARIANTS = 64
+#: Matches whose places are summed together.
+_BLOCK = 256
 
 
 def mandatory_texts(pattern: str) -> list[frozenset[str]]:
@@ -122,22 +124,37 @@ def rule_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame
 
 
 def _spans(rule: Rule, order: int) -> Column:
-    """Spans of a rule in ``text``: the pieces between matches give the places."""
+    """Spans of a rule in ``text``: the pieces between matches give the places.
+
+    Lengths are summed within blocks of matches and then over the blocks, because each step of a sum copies its list so far.
+    """
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(F.split("text", pattern, -1).alias("before"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("part"))
     none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string, long: boolean>>")
 
+    def span(start: Column, end: Column, is_long: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"),
+                        is_long.alias("long"))
+
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.char_length(x["before"])
-        end = start + F.char_length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"),
-                        (F.char_length(x["part"]) >= rule.least).alias("long"))
-        return F.struct(end.alias("at"), F.when(x["match"].isNull(), state["spans"])
-                        .otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
-
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.regexp_like("text", pattern), F.filter(spans, lambda s: s["long"])).otherwise(none)
+        end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
+        new = F.array(span(start, end, F.char_length(x["part"]) >= rule.least))
+        return F.struct(end.alias("at"), F.when(x["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], new)).alias("spans"))
+
+    def in_blocks(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(_BLOCK)), lambda first: F.aggregate(
+            F.slice(matches, first, F.lit(_BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks["at"], F.array(F.lit(0)), lambda sums, length: F.concat(sums, F.array(F.element_at(sums, -1) + length)))
+        return F.flatten(F.transform(F.arrays_zip(blocks["spans"].alias("spans"), F.slice(starts, F.lit(1), F.size(blocks)).alias("at")), lambda b: F.transform(
+            F.filter(b["spans"], lambda s: s["long"]), lambda s: span(b["at"] + s["start"], b["at"] + s["end"], s["long"]))))
+
+    # An array of one element names a value that is used several times.
+    spans = F.transform(F.transform(F.array(found), in_blocks), joined)[0]
+    return F.when(F.regexp_like("text", pattern), spans).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
