@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskflow.functions.ordering import global_rank
 from riskflow.functions.stages import store
 from riskflow.sources.tables import read_table
 
@@ -23,9 +24,8 @@ BUDGET = 1.5
 REPEATS = 2
 #: Words are runs of anything but blanks and ASCII control spaces.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts of a source's queue that are summed apart; parts of one unit of virtual time.
+#: A source's queue is summed in two to the power of this many parts.
 _QUEUE_BITS = 10
-_TIME_CELLS = 4096
 
 
 def word_count(text: str = "text") -> Column:
@@ -61,14 +61,29 @@ def mix_sources(docs: DataFrame, seed: int = 42) -> DataFrame:
 
     Adds ``size`` (words), ``source_size``, ``target`` (of the source) and ``copies`` (0 to
     ``REPEATS``), replacing columns of these names. The order within a source depends on ``seed``,
-    doc_id and text alone, so reruns agree. Null texts have no words; they and empty texts follow
-    the order of their queue. Without any words nothing is taken.
+    doc_id and text alone, so reruns agree. Every row queues for itself, repeated rows too. Null texts have no words;
+    they and empty texts follow the order of their queue. Without any words nothing is taken.
     """
-    columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    own = ("size", "source_size", "target", "copies")
+    return _queued(docs, seed).select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in own],
+                                      "size", "source_size", "target", F.size("_finish").alias("copies"))
+
+
+def take_mix(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The mix itself, in the order of finish times: each document as often as it is taken, all its columns unchanged.
+
+    Any stretch of the result holds the sources in about their shares.
+    """
+    return (_queued(docs, seed).select("_row", "_place", F.explode("_finish").alias("_time"))
+            .orderBy("_time", "_place").select("_row.*"))
+
+
+def _queued(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row of ``docs`` as ``_row``, its source's figures, and ``_finish``: the finish times at which the mix takes it."""
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    queued = docs.select(*columns, word_count().alias("size"), place.alias("_place")) \
+    queued = docs.select(F.struct("*").alias("_row"), "doc_id", "source", word_count().alias("size"), place.alias("_place")) \
         .withColumn("_part", F.shiftright("_place", 64 - _QUEUE_BITS))
-    slim = store(queued.select("doc_id", "source", "size", "_place", "_part"), "queues")
+    slim = store(queued.drop("_row"), "queues")
     targets = source_targets(slim)
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = slim.groupBy("source", "_part").agg(F.sum("size").alias("n")) \
@@ -81,35 +96,20 @@ def mix_sources(docs: DataFrame, seed: int = 42) -> DataFrame:
         order = Window.partitionBy("_source", "_queue_part").orderBy("_place", "doc_id") \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         joined = queues.join(parts, F.expr("source <=> _source and _part = _queue_part"))
-        return joined.withColumn("_words", F.col("_before") + F.sum("size").over(order))
+        words = joined.withColumn("_words", F.col("_before") + F.sum("size").over(order))
+        finish = [(F.col("_words") + F.col("source_size") * i) / F.nullif(F.col("target"), F.lit(0.0)) for i in range(REPEATS)]
+        return words.withColumn("_finish", F.array_compact(F.array(*finish)))
 
-    finish = [(F.col("_words") + F.col("source_size") * i) / F.nullif(F.col("target"), F.lit(0.0)) for i in range(REPEATS)]
-    times = store(timed(slim).select("size", F.explode(F.array(*finish)).alias("finish")).where("finish is not null"),
-                  "finish-times")
+    times = timed(slim).select("size", F.explode("_finish").alias("finish")).groupBy("finish").agg(F.sum("size").alias("size"))
     last = _cut_time(times, slim.agg(F.sum("size")).first()[0] or 0)
-    copies = sum((F.when(f <= last, 1).otherwise(0) for f in finish), F.lit(0))
-    return timed(queued).select(*columns, "size", "source_size", "target", copies.alias("copies"))
+    return timed(queued).withColumn("_finish", F.filter("_finish", lambda time: time <= last))
 
 
 def _cut_time(times: DataFrame, words: int) -> float:
-    """The latest finish time up to which all queues together stay within the budget."""
-    # All targets are met at time 1; what finishes far later shares one cell.
-    cell = F.floor(F.least("finish", F.lit(2.0)) * _TIME_CELLS)
-    cells = times.groupBy(cell.alias("cell")).agg(F.sum("size").alias("n"))
-    running = cells.withColumn("upto", F.sum("n").over(Window.orderBy("cell")))
-    crossing = running.where(F.col("upto") > words * BUDGET).orderBy("cell").first()
-    if crossing is None:
-        return float("inf")
-    inside = times.where(cell == crossing["cell"]).groupBy("finish").agg(F.sum("size").alias("n"))
-    running = inside.withColumn("upto", F.sum("n").over(Window.orderBy("finish")) + crossing["upto"] - crossing["n"])
-    last = running.where(F.col("upto") <= words * BUDGET).agg(F.max("finish")).first()[0]
-    return crossing["cell"] / _TIME_CELLS if last is None else last
-
-
-def take_mix(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its own columns."""
-    return mix_sources(docs).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))) \
-        .where("copies > 0").select(docs.columns)
+    """The latest ``finish`` up to which all queues together stay within the budget; below all times if the first exceeds it."""
+    sorted_times = global_rank(times, ["finish"], running={"upto": F.col("size")})
+    last = sorted_times.where(F.col("upto") <= words * BUDGET).agg(F.max("finish")).first()[0]
+    return -1.0 if last is None else last
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
