@@ -24,10 +24,14 @@ from riskflow.llm.words import NOT_ALPHANUMERIC, Words, mix, split, windows
 from riskflow.sources.tables import read_table
 
 RUN = 8
-#: Runs with more placeholders than this say too little as templates; they match by their words only.
+#: Runs with more placeholders than this say little: as templates they count only where a document has the whole item.
 MOST_SLOTS = 4
+#: Runs with fewer words besides placeholders match by their words only.
+LEAST_SAID = 2
 #: Part of an item's words that a document must have.
 COVERED = 0.5
+#: Items with fewer words are common phrases: documents with them are reported, but not dropped.
+LEAST_ITEM_WORDS = 5
 #: Size of the bitmap of runs, 16 MB. More runs only let more of the documents' other runs into the join.
 FILTER_BITS = 1 << 27
 
@@ -42,7 +46,7 @@ _NUMBER, _NAME, _UNIT = mix(np.arange(1, 4, dtype=np.uint64))
 _UNIT_HASHES = np.sort(next(split(pa.array([" ".join(UNITS)]), NOT_ALPHANUMERIC))[1].hashes)
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?:\n"))
 _ITEM_RUNS = ("text_id long, item_words int, length int, run long, item_place int, first int, last int, "
-              "item_slots array<long>")
+              "item_slots array<long>, vague boolean")
 _DOCUMENT_RUNS = "doc_id long, run long, place int, slots array<long>"
 _HITS = "doc_id long, text_id long, covered double, reworded boolean"
 
@@ -115,20 +119,21 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     start, hashes = windows(side, length)
                     text = side.text_of_word()[start]
                     keep = count[text] >= RUN if length == RUN else count[text] == length
-                    first, last = start, start + length
+                    first, last, vague = start, start + length, np.zeros(len(start), bool)
                     if side is template.words:
                         first, last = template.begin[start], template.end[start + length - 1]
                         said = literals[start + length] - literals[start]
-                        keep &= (said < length) & (said >= np.minimum(RUN - MOST_SLOTS, (last - first) / 2))
-                    first, last, hashes, text = first[keep], last[keep], hashes[keep], text[keep]
+                        vague = said < np.minimum(RUN - MOST_SLOTS, (last - first) / 2)
+                        keep &= (said < length) & (~vague | ((length == RUN) & (said >= LEAST_SAID)))
+                    first, last, hashes, text, vague = first[keep], last[keep], hashes[keep], text[keep], vague[keep]
                     place = np.searchsorted(template.begin, first, "right") - 1 - template.words.bounds[text]
                     opening = words.bounds[text]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[at + text], pa.int64()), pa.array(np.diff(words.bounds)[text], pa.int32()),
                          pa.array(np.full(len(text), length), pa.int32()), pa.array(hashes.view(np.int64)),
                          pa.array(place, pa.int32()), pa.array(first - opening, pa.int32()),
-                         pa.array(last - opening, pa.int32()), _slots(template, first, last)],
-                        ["text_id", "item_words", "length", "run", "item_place", "first", "last", "item_slots"])
+                         pa.array(last - opening, pa.int32()), _slots(template, first, last), pa.array(vague)],
+                        ["text_id", "item_words", "length", "run", "item_place", "first", "last", "item_slots", "vague"])
 
 
 def _run_filter(runs: DataFrame) -> np.ndarray:
@@ -176,8 +181,8 @@ def _agree(pairs: set[tuple[int, int]]) -> bool:
     return len({item for item, _ in pairs}) == len(pairs)
 
 
-def copies(item_words: int, hits: list[dict]) -> Iterator[tuple[float, bool]]:
-    """Part of the item covered, and whether it is reworded, for each copy that the hits of one document and item make up."""
+def _alignments(hits: list[dict]) -> dict[int, tuple[set[int], set[tuple[int, int]]]]:
+    """Per shift between document and item, the words found and what the item's slots stand for."""
     parts: dict[int, tuple[set[int], set[tuple[int, int]]]] = {}
     # Words found as they are need no template, whose name or number may run on into the text around the item.
     for hit in sorted(hits, key=lambda h: h["slots"] is not None):
@@ -186,6 +191,17 @@ def copies(item_words: int, hits: list[dict]) -> Iterator[tuple[float, bool]]:
         if hit["slots"] is None or not words.issuperset(span):
             words.update(span)
             pairs.update(zip(hit["item_slots"], hit["item_slots"] if hit["slots"] is None else hit["slots"], strict=True))
+    return parts
+
+
+def copies(item_words: int, hits: list[dict]) -> Iterator[tuple[float, bool]]:
+    """Part of the item covered, and whether it is reworded, for each copy that the hits of one document and item make up."""
+    if any(hit["vague"] for hit in hits):
+        for words, pairs in _alignments(hits).values():
+            # Within a sentence of the document, the item's first word may pass for a name.
+            if words.issuperset(range(1, item_words)) and _agree(pairs):
+                yield len(words) / item_words, any(item != other for item, other in pairs)
+    parts = _alignments([hit for hit in hits if not hit["vague"]])
     parts = {shift: part for shift, part in parts.items() if _agree(part[1])}
     for shift, (words, pairs) in parts.items():
         # Words put in or left out move the rest of the item, by up to half its length.
@@ -219,7 +235,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     asked = store(items.select("text_id", "text").dropDuplicates(["text_id"]).mapInArrow(_item_runs, _ITEM_RUNS), "item-runs")
     lengths = sorted(r.length for r in asked.select("length").distinct().collect())
     hits = _document_runs(docs, _run_filter(asked), lengths).join(asked, "run")
-    hit = F.struct((F.col("place") - F.col("item_place")).alias("shift"), "first", "last", "item_slots", "slots")
+    hit = F.struct((F.col("place") - F.col("item_place")).alias("shift"), "first", "last", "item_slots", "slots", "vague")
     found = (hits.groupBy("doc_id", "text_id").agg(F.first("item_words").alias("item_words"), F.collect_set(hit).alias("hits"),
                                                    F.sum(F.col("last") - F.col("first")).alias("most"))
              .where(F.col("most") >= COVERED * F.col("item_words")).drop("most").mapInArrow(_copies, _HITS))
@@ -227,9 +243,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.min("reworded").alias("reworded")))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without benchmark items, with all their columns."""
-    found = contaminated_documents(docs, items).select("doc_id").distinct()
+def drop_contaminated(docs: DataFrame, items: DataFrame, least_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """Documents without benchmark items of at least ``least_words`` words, with all their columns.
+
+    Rows that share a doc_id go or stay together; rows without one stay.
+    """
+    long_enough = items.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= least_words)
+    found = contaminated_documents(docs, long_enough).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

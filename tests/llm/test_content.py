@@ -53,6 +53,19 @@ def test_an_edited_notice_before_an_exact_one_is_found():
         assert [(a, b) for a, b, label, _ in find_notices(text) if label == "mit"] == [(0, 30), (31, 61)]
 
 
+def test_many_notices_in_one_text_are_all_found():
+    edited = "released undor the mit license "
+    found = find_notices(edited * 3000)
+    assert [a for a, *_ in found] == list(range(0, len(edited) * 3000, len(edited)))
+
+
+def test_many_secrets_in_one_text_are_all_found(spark):
+    # Credentials made up for the test; their number passes the blocks in which places are summed.
+    text = " ".join(f"token=é{i} token=abcdef{i}" for i in range(2000))
+    spans = find_secrets(spark.createDataFrame(rows([text]), SCHEMA)).first().spans
+    assert [text[s.start:s.end] for s in spans] == [f"token=abcdef{i}" for i in range(2000)]
+
+
 def test_phrases_count_words(spark):
     texts = ["Licensed CC-BY, all rights\nreserved. ALL RIGHTS RESERVED", "all rights", "é all rights reserved"]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows(texts) + odd_rows(), SCHEMA)).collect()}
@@ -101,6 +114,22 @@ def test_pseudonyms_beside_other_numbers():
         assert replace(invalid) == (invalid, [])
 
 
+def test_phone_and_security_numbers_never_stay():
+    # Numbers made up for the test.
+    replace = replacer(b"key")
+    for number, code in (("+12125550134", "+1"), ("+442071838750", "+44"), ("+35315550123", "+353"), ("+44 20 7183 8750", "+44 "),
+                         ("(212) 555-0134", "("), ("212-555-0134", "")):
+        new, kinds = replace(f"call {number} now")
+        assert kinds == ["phone"] and number not in new and new.startswith(f"call {code}")
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"call {number} now")
+    assert replace("+442071838750")[0] == replace("+44 20 7183 8750")[0].replace(" ", "")
+    for number in ("001-01-0001", "665-99-9999", "667-01-0001", "899-99-9999", "123-45-6789"):
+        area, group, serial = map(int, replace(number)[0].split("-"))
+        assert replace(number)[0] != number and 0 < area < 900 and area != 666 and group and serial
+    assert re.fullmatch(r"9\d\d-\d\d-\d{4}", replace("912-34-5678")[0]) and replace("912-34-5678")[0] != "912-34-5678"
+    assert replace("000-12-3456 and 666-12-3456") == ("000-12-3456 and 666-12-3456", [])
+
+
 @pytest.fixture(scope="module")
 def items():
     return [(1, "When the small shop opens early in the morning, Anna buys 12 apples for 3 dollars each and then Anna gives half "
@@ -154,7 +183,26 @@ def test_exact_copies_of_items_full_of_slots_are_found(spark):
     other = ["Add 13 and 8 and 31 and 46, 19, 23, 92, 61 then 6", "WHICH SONG COMES FROM THE NEW FILM OF THE SOUTHERN STUDIO"]
     docs = spark.createDataFrame(rows(map(around, items + other)), SCHEMA)
     found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in range(3)}
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in range(3)} | {(3, 0, True)}
+
+
+def test_items_full_of_numbers_must_be_whole_and_consistent(spark):
+    item = "Add 12, 7 and 30, 45 and 18, 22, 12, 60 then 5"
+    texts = ["Add 13, 8 and 31, 46 and 19, 23, 13, 61 then 6",  # each number stands for one other
+             "Add 13, 8 and 31, 46 and 19, 23, 14, 61 then 6",  # 12 would be both 13 and 14
+             "8 and 31, 46 and 19, 23, 13, 61 then 6"]  # lacks the first two words
+    around = lambda t: "so it goes. " + t + " or more of them"
+    docs = spark.createDataFrame(rows(map(around, texts)), SCHEMA)
+    found = contaminated_documents(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.covered, r.reworded) for r in found] == [(0, 1.0, True)]
+
+
+def test_common_phrases_drop_no_documents(spark):
+    docs = spark.createDataFrame(rows(["well yes of course", "what is the name of this river", "nothing here"]), SCHEMA)
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "What is the name of this river")], "item_id long, text string")
+    assert {r.doc_id for r in contaminated_documents(docs, benchmark).collect()} == {0, 1}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {0, 2}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark, least_words=1).collect()} == {2}
 
 
 @pytest.mark.parametrize("pool", [200, None])

@@ -60,6 +60,23 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert take_mix(docs).columns == docs.columns and take_mix(docs).count() == sum(again.values())
 
 
+def test_the_mix_keeps_columns_and_holds_shares_throughout(spark):
+    table = many(random.Random(20)) + odd_rows()
+    docs = spark.createDataFrame(table, SCHEMA).withColumnRenamed("n_chars", "target")
+    copies = Counter()
+    for r in mix_sources(docs).collect():
+        copies[r.doc_id, r.text] += r.copies
+    mixed = take_mix(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == +copies
+    assert {tuple(r) for r in mixed} <= set(table)  # size, copies and target are those of the documents
+    taken = [Counter(), Counter()]
+    words = [(r.source, len((r.text or "").split())) for r in mixed if r.doc_id != 904]
+    for i, (source, n) in enumerate(words):
+        taken[i >= len(words) // 2][source] += n
+    share = [half["big"] / half.total() for half in taken]
+    assert abs(share[0] - share[1]) < 0.1
+
+
 def test_estimates_stay_within_their_bound():
     rng = np.random.default_rng(4)
     vectors, queries = rng.standard_normal((800, 48)), rng.standard_normal((30, 48))
