@@ -191,6 +191,46 @@ def decision_curve(df: DataFrame, lo: float = 0.01, hi: float = 0.50, steps: int
     )
 
 
+def split_metrics(scored: DataFrame, threshold: float, uncalibrated: str = "train") -> DataFrame:
+    """Per ``split``: areas, Brier score, ratios at ``threshold`` and the reliability table, unrounded.
+
+    ``scored`` has ``split``, ``label`` and ``score``. The split ``uncalibrated``, on which the model was fitted, gets no table.
+    """
+    by = ["split"]
+    counts = confusion_at(scored, threshold, by, "score").select("split", "threshold", *confusion_columns(
+        *map(F.col, ("tp", "fp", "tn", "fn")), digits=None))
+    bins = calibration_bins(scored, by=by, score="score").where(F.col("split") != uncalibrated).groupBy("split").agg(
+        F.array_sort(F.collect_list(F.struct("bin_start", "bin_end", "n", "mean_pred", "mean_true"))).alias("calibration_curve"))
+    areas = roc_auc(scored, by, "score").select("split", F.col("n_pos").alias("positives"), F.col("auc").alias("auroc"))
+    return (brier(scored, by, "score").join(areas, by).join(average_precision(scored, by, "score").select("split", "ap"), by)
+            .join(counts, by).join(bins, by, "left")
+            .select("split", "n", "positives", "auroc", F.col("ap").alias("auprc"), "brier", "threshold", "precision",
+                    "recall", "specificity", "accuracy", "f1", "calibration_curve"))
+
+
+def by_attribute(df: DataFrame, attributes: dict[str, Column], threshold: float, by: str = "model_name",
+                 score: str = "pred_proba", label: str = "label") -> DataFrame:
+    """Alerts and outcomes per value of each attribute; case and outer white space of the values do not count.
+
+    Every attribute divides all rows: NULL and empty values form a group of their own.
+    """
+    def group(value: Column) -> Column:
+        return F.nullif(F.upper(F.regexp_replace(value.cast("string"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")), F.lit(""))
+
+    entries = [F.struct(F.lit(name).alias("attribute"), group(value).alias("group_value")) for name, value in attributes.items()]
+    alert, event = F.col(score) >= threshold, F.col(label) == 1
+    counts = df.select(by, score, label, F.inline(F.array(*entries))).groupBy(by, "attribute", "group_value").agg(
+        F.count("*").alias("stays"), F.count_if(event).alias("positives"), F.count_if(alert).alias("alerts"),
+        F.count_if(alert & event).alias("caught"), F.avg(score).alias("mean_score"))
+
+    def share(part: str, whole: str) -> Column:
+        return F.col(part) / F.nullif(F.col(whole), F.lit(0))
+
+    return counts.select(by, "attribute", "group_value", "stays", "positives", "alerts", "caught",
+                         share("caught", "positives").alias("recall"), share("caught", "alerts").alias("precision"),
+                         share("positives", "stays").alias("event_rate"), "mean_score")
+
+
 def leaderboard(scores: DataFrame, min_recall: float = 0.8, default: float = 0.5) -> DataFrame:
     """Per model version: test metrics at the threshold chosen on validation, ranked by
     average precision within each model name (ties to the higher version)."""

@@ -9,6 +9,7 @@ from riskflow import presets
 from riskflow.functions.columns import risk_level
 from riskflow.operators import evaluate as V
 from riskflow.operators import registry as G
+from riskflow.operators.calibrate import recalibrate
 from riskflow.sources.tables import Tables
 
 
@@ -74,16 +75,38 @@ def run_promotion(spark: SparkSession, root: str, registry_out: str) -> DataFram
     return decisions
 
 
-def prediction_export_job(spark: SparkSession, root: str) -> DataFrame:
-    """Test-set labels and probabilities of each name's serving version."""
+def _serving_scores(spark: SparkSession, root: str, split: str) -> DataFrame:
     t = Tables(spark, root)
     serving = G.serving_versions(t.model_versions).select(
         F.col("name").alias("model_name"), F.col("version").alias("model_version"))
-    s = V.clean_scores(t.holdout_scores, drop_missing=False).where(F.col("split") == "test")
+    s = V.clean_scores(t.holdout_scores, drop_missing=False).where(F.col("split") == split)
     return s.join(serving, ["model_name", "model_version"], "left_semi").select(
         "model_name", "model_version", "stay_id", "label", "pred_proba")
 
 
+def prediction_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Test-set labels and probabilities of each name's serving version."""
+    return _serving_scores(spark, root, "test")
+
+
+def probability_recalibration(spark: SparkSession, root: str) -> DataFrame:
+    """Test probabilities of the serving models, made to match the event rates seen on validation stays."""
+    val, test = (_serving_scores(spark, root, split).where("pred_proba is not null") for split in ("val", "test"))
+    return recalibrate(val, test)
+
+
+def subgroup_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Missed deteriorations and false alarms of the serving models by gender, race, insurance and age."""
+    t = Tables(spark, root)
+    stays = (t.icustays.select("stay_id", "subject_id", "hadm_id")
+             .join(t.patients.select("subject_id", "gender", "anchor_age"), "subject_id", "left")
+             .join(t.admissions.select("hadm_id", "race", "insurance").dropDuplicates(["hadm_id"]), "hadm_id", "left"))
+    scored = prediction_export_job(spark, root).where("pred_proba is not null").join(stays, "stay_id", "left")
+    attributes = {c: F.col(c) for c in ("gender", "race", "insurance")}
+    attributes["age"] = F.floor(F.col("anchor_age") / 10) * 10
+    return V.by_attribute(scored, attributes, presets.SERVING_THRESHOLD)
+
+
 def export_predictions(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the serving models' test labels and probabilities as Parquet."""
     df = prediction_export_job(spark, root)
@@ -235,3 +258,49 @@ SELECT s.model_name, s.model_version, s.stay_id, s.label, s.pred_proba
 FROM s JOIN serving ON serving.name = s.model_name AND serving.version = s.model_version
 WHERE s.split = 'test'
 """
+
+_SERVING = """
+v AS (SELECT DISTINCT name, version, aliases FROM model_versions),
+serving AS (SELECT name, coalesce(max(version) FILTER (WHERE list_contains(aliases, 'champion')), max(version)) AS version
+            FROM v GROUP BY name),
+s AS (SELECT DISTINCT h.stay_id, h.model_name, h.model_version, h.split, h.label, h.pred_proba
+      FROM holdout_scores h JOIN serving ON serving.name = h.model_name AND serving.version = h.model_version
+      WHERE h.pred_proba IS NOT NULL AND NOT isnan(h.pred_proba))"""
+
+# The isotonic value at a score is the greatest, over starts at or below it, of the least mean up to an end at or above it.
+PROBABILITY_RECALIBRATION_SQL = "WITH" + _SERVING + """,
+d AS (SELECT model_name, pred_proba AS x, sum(label) AS pos, count(*) AS n,
+             row_number() OVER (PARTITION BY model_name ORDER BY pred_proba) AS i
+      FROM s WHERE split = 'val' GROUP BY model_name, pred_proba),
+c AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(n) OVER w AS cum_n FROM d WINDOW w AS (PARTITION BY model_name ORDER BY i)),
+means AS (SELECT a.model_name, a.i AS first, b.i AS last,
+                 (b.cum_pos - a.cum_pos + a.pos)::DOUBLE / (b.cum_n - a.cum_n + a.n) AS mean
+          FROM c a JOIN c b ON a.model_name = b.model_name AND a.i <= b.i),
+least_mean AS (SELECT model_name, last AS i, min(mean) OVER (PARTITION BY model_name, first ORDER BY last DESC) AS m FROM means),
+f AS (SELECT c.model_name, c.x, g.y FROM c JOIN (SELECT model_name, i, max(m) AS y FROM least_mean GROUP BY ALL) g
+      ON g.model_name = c.model_name AND g.i = c.i),
+t AS (SELECT * FROM s WHERE split = 'test'),
+near AS (SELECT t.*, lo.x AS x0, lo.y AS y0, hi.x AS x1, hi.y AS y1
+         FROM t ASOF LEFT JOIN f lo ON t.model_name = lo.model_name AND t.pred_proba >= lo.x
+                ASOF LEFT JOIN f hi ON t.model_name = hi.model_name AND t.pred_proba <= hi.x)
+SELECT model_name, model_version, stay_id, label, pred_proba,
+       CASE WHEN x0 IS NULL THEN y1 WHEN x1 IS NULL OR x0 = x1 THEN y0
+            ELSE y0 + (y1 - y0) * (pred_proba - x0) / (x1 - x0) END AS calibrated
+FROM near
+"""
+
+SUBGROUP_PERFORMANCE_SQL = "WITH" + _SERVING + """,
+a AS (SELECT DISTINCT hadm_id, race, insurance FROM admissions),
+r AS (SELECT s.*, p.gender, a.race, a.insurance, CAST(p.anchor_age // 10 * 10 AS VARCHAR) AS age
+      FROM s LEFT JOIN icustays i ON i.stay_id = s.stay_id LEFT JOIN patients p ON p.subject_id = i.subject_id
+      LEFT JOIN a ON a.hadm_id = i.hadm_id WHERE s.split = 'test'),
+g AS (SELECT model_name, label, pred_proba, 'gender' AS attribute, gender AS v FROM r
+      UNION ALL SELECT model_name, label, pred_proba, 'race', race FROM r
+      UNION ALL SELECT model_name, label, pred_proba, 'insurance', insurance FROM r
+      UNION ALL SELECT model_name, label, pred_proba, 'age', age FROM r),
+c AS (SELECT model_name, attribute, nullif(upper(regexp_replace(v, '^\\s+|\\s+$', '', 'g')), '') AS group_value, count(*) AS stays,
+             count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE pred_proba >= 0.2) AS alerts,
+             count(*) FILTER (WHERE label = 1 AND pred_proba >= 0.2) AS caught, avg(pred_proba) AS mean_score
+      FROM g GROUP BY ALL)
+SELECT *, caught / nullif(positives, 0) AS recall, caught / nullif(alerts, 0) AS precision, positives / stays AS event_rate FROM c
+"""

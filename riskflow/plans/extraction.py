@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskflow import presets
 from riskflow.operators import cohort as C
+from riskflow.operators.audit import vital_quality
 from riskflow.operators import features as X
 from riskflow.functions.lineage import materialize, reuse
 from riskflow.sources.tables import Tables
@@ -39,6 +40,12 @@ def vital_features(spark: SparkSession, root: str) -> DataFrame:
     return X.vital_features(Tables(spark, root).chartevents, icu_cohort(spark, root))
 
 
+def vital_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable, misplaced and implausible readings per charted vital sign."""
+    t = Tables(spark, root)
+    return vital_quality(t.chartevents, t.icustays)
+
+
 def lab_features(spark: SparkSession, root: str) -> DataFrame:
     return X.lab_features(Tables(spark, root).labevents, icu_cohort(spark, root))
 
@@ -303,3 +310,20 @@ GROUP BY c.stay_id
 GCS_TOTAL_SQL = f"""
 SELECT stay_id, gcs_eye_mean + gcs_motor_mean + gcs_verb_mean AS gcs_total_mean FROM ({VITAL_FEATURES_SQL})
 """
+
+_VITAL_RANGES = ", ".join("({}, {}, {})".format(i, *presets.CLIP_RANGES["temp_c" if name == "temp_f" else name])
+                          for i, name in presets.VITAL_ITEMS.items())
+
+VITAL_QUALITY_AUDIT_SQL = f"""
+WITH ranges(itemid, low, high) AS (VALUES {_VITAL_RANGES}),
+c AS (SELECT c.*, low, high, i.stay_id IS NULL AS unknown, i.intime, i.outtime,
+             CASE WHEN isnan(valuenum) THEN NULL WHEN c.itemid = 678 THEN (valuenum - 32) * 5 / 9 ELSE valuenum END AS x
+      FROM chartevents c JOIN ranges r ON r.itemid = c.itemid LEFT JOIN icustays i ON i.stay_id = c.stay_id),
+u AS (SELECT itemid, count(*) AS n FROM (SELECT DISTINCT * FROM chartevents) GROUP BY itemid)
+SELECT c.itemid, count(*) AS readings, count(*) - any_value(u.n) AS repeated, count(*) FILTER (WHERE x IS NULL) AS non_numeric,
+       count(*) FILTER (WHERE x < low) AS too_low, count(*) FILTER (WHERE x > high) AS too_high,
+       count(*) FILTER (WHERE unknown) AS unknown_stay,
+       count(*) FILTER (WHERE charttime < intime OR charttime > outtime) AS outside_stay,
+       count(*) FILTER (WHERE x < low OR x > high) / nullif(count(x), 0) AS altered_share
+FROM c JOIN u ON u.itemid = c.itemid GROUP BY c.itemid
+"""

@@ -40,4 +40,7 @@ ORACLE_SQL = {
     "score_timeline": MO.SCORE_TIMELINE_SQL,
     "risk_summary": MO.RISK_SUMMARY_SQL,
     "score_buckets": MO.SCORE_BUCKETS_SQL,
+    "probability_recalibration": V.PROBABILITY_RECALIBRATION_SQL,
+    "subgroup_performance": V.SUBGROUP_PERFORMANCE_SQL,
+    "vital_quality_audit": E.VITAL_QUALITY_AUDIT_SQL,
 }

@@ -41,6 +41,9 @@ QUERIES = {
     "score_timeline": monitoring.score_timeline,
     "risk_summary": monitoring.risk_summary,
     "score_buckets": monitoring.score_buckets,
+    "probability_recalibration": evaluation.probability_recalibration,
+    "subgroup_performance": evaluation.subgroup_performance,
+    "vital_quality_audit": extraction.vital_quality_audit,
 }
 
 
