@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _QUEUE_BITS = 10
 
 
-def word_count(text: str = "text") -> Column:
+def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
@@ -64,8 +64,8 @@ def mix_sources(docs: DataFrame, seed: int = 42) -> DataFrame:
     doc_id and text alone, so reruns agree. Every row queues for itself, repeated rows too. Null texts have no words;
     they and empty texts follow the order of their queue. Without any words nothing is taken.
     """
-    own = ("size", "source_size", "target", "copies")
-    return _queued(docs, seed).select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in own],
+    added = ("size", "source_size", "target", "copies")
+    return _queued(docs, seed).select(*[c for c, name in zip(_own(docs), docs.columns, strict=True) if name not in added],
                                       "size", "source_size", "target", F.size("_finish").alias("copies"))
 
 
@@ -74,16 +74,22 @@ def take_mix(docs: DataFrame, seed: int = 42) -> DataFrame:
 
     Any stretch of the result holds the sources in about their shares.
     """
-    return (_queued(docs, seed).select("_row", "_place", F.explode("_finish").alias("_time"))
-            .orderBy("_time", "_place").select("_row.*"))
+    return _queued(docs, seed).withColumn("_time", F.explode("_finish")).orderBy("_time", "_place").select(*_own(docs))
+
+
+def _own(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` in what ``_queued`` returns, where they have numbers for names."""
+    return [F.col(f"_own{i}").alias(name) for i, name in enumerate(docs.columns)]
 
 
 def _queued(docs: DataFrame, seed: int) -> DataFrame:
-    """Each row of ``docs`` as ``_row``, its source's figures, and ``_finish``: the finish times at which the mix takes it."""
-    place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    queued = docs.select(F.struct("*").alias("_row"), "doc_id", "source", word_count().alias("size"), place.alias("_place")) \
+    """The rows of ``docs``, their source's figures, and ``_finish``: the finish times at which the mix takes each."""
+    renamed = docs.toDF(*[f"_own{i}" for i in range(len(docs.columns))])
+    doc_id, source, text = (F.col(f"_own{docs.columns.index(c)}") for c in ("doc_id", "source", "text"))
+    place = F.xxhash64(F.lit(seed), doc_id, text)
+    queued = renamed.select("*", doc_id.alias("doc_id"), source.alias("source"), word_count(text).alias("size"), place.alias("_place")) \
         .withColumn("_part", F.shiftright("_place", 64 - _QUEUE_BITS))
-    slim = store(queued.drop("_row"), "queues")
+    slim = store(queued.select("doc_id", "source", "size", "_place", "_part"), "queues")
     targets = source_targets(slim)
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = slim.groupBy("source", "_part").agg(F.sum("size").alias("n")) \
