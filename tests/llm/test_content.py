@@ -60,7 +60,7 @@ def test_many_notices_in_one_text_are_all_found():
 
 
 def test_many_secrets_in_one_text_are_all_found(spark):
-    # Credentials made up for the test; their number passes the blocks in which places are summed.
+    # Credentials made up for the test.
     text = " ".join(f"token=é{i} token=abcdef{i}" for i in range(2000))
     spans = find_secrets(spark.createDataFrame(rows([text]), SCHEMA)).first().spans
     assert [text[s.start:s.end] for s in spans] == [f"token=abcdef{i}" for i in range(2000)]
