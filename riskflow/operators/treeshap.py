@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Leaves, and array cells, that are worked on at once.
 _LEAVES, _CELLS = 4096, 1 << 21
+#: Values are looked up by pattern where a leaf has at most so many patterns for each row.
+_PATTERNS_PER_ROW = 8
 
 
 @dataclass
@@ -113,33 +115,85 @@ def leaf_tables(trees: list[Tree], weights: list[float]) -> list[Leaves]:
     return tables
 
 
+def quadrature(inputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points between 0 and 1, and their weights, that integrate a product of ``inputs - 1`` linear factors exactly."""
+    points, weights = np.polynomial.legendre.leggauss((inputs + 1) // 2)
+    return (points + 1) / 2, weights / 2
+
+
+def pattern_values(share: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """What every input gains from a leaf, for each of the patterns in which a row can meet the leaf's intervals.
+
+    The result has one table per leaf, with a row per input and a column per pattern; bit j of a pattern says whether
+    input j lies in its interval. The inputs are halved: each half has few patterns, and a matrix product joins them.
+    """
+    points, weights = quadrature(share.shape[1])
+
+    def half(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        met = np.arange(1 << share.shape[1]) >> np.arange(share.shape[1])[:, None] & 1
+        factors = share[:, :, None, None] * (1 - points[:, None]) + met[:, None] * points[:, None]
+        product = factors.prod(axis=1, keepdims=True)
+        return product, product / factors * (met - share[:, :, None])[:, :, None]
+
+    middle = share.shape[1] // 2
+    (low, low_gains), (high, high_gains) = half(share[:, :middle]), half(share[:, middle:])
+    scale = weights[:, None] * value[:, None, None, None]
+    tables = [(high * scale).swapaxes(2, 3) @ low_gains, high_gains.swapaxes(2, 3) @ (low * scale)]
+    return np.concatenate(tables, axis=1).reshape(*share.shape, -1)
+
+
+def _add_by_pattern(result: np.ndarray, leaves: Leaves, columns: np.ndarray) -> None:
+    """Add the values of all leaves to ``result``, looked up by pattern; both arrays have a row per input."""
+    n, inputs = leaves.feature.shape
+    bits = (1 << np.arange(inputs)).astype("float32")
+    step = max(1, _CELLS // (inputs << inputs))
+    for start in range(0, n, step):
+        tables = pattern_values(leaves.share[start:start + step], leaves.value[start:start + step])
+        for leaf, table in enumerate(tables, start):
+            feature = leaves.feature[leaf]
+            values = columns[feature]
+            inside = (values > leaves.low[leaf, :, None]) & (values <= leaves.high[leaf, :, None])
+            result[feature] += table.take((bits @ inside.astype("float32")).astype(np.intp), axis=1)
+
+
+def _add_by_row(result: np.ndarray, leaves: Leaves, rows: np.ndarray) -> None:
+    """Add the values of all leaves to ``result``, worked out for every row; both arrays have a column per input."""
+    n, inputs = leaves.feature.shape
+    points, weights = quadrature(inputs)
+    unknown = leaves.share[:, :, None] * (1 - points)
+    for start in range(0, n, _LEAVES):
+        part = slice(start, start + _LEAVES)
+        feature = leaves.feature[part]
+        step = max(1, _CELLS // (feature.size * len(points)))
+        for at in range(0, len(rows), step):
+            values = rows[at:at + step, feature]
+            inside = (values > leaves.low[part]) & (values <= leaves.high[part])
+            factors = unknown[part] + inside[..., None] * points
+            others = (factors.prod(axis=2, keepdims=True) / factors) @ weights
+            gains = (inside - leaves.share[part]) * others * leaves.value[part][:, None]
+            cells = np.arange(len(values))[:, None] * rows.shape[1] + feature.ravel()
+            result[at:at + step] += np.bincount(cells.ravel(), gains.ravel(), len(values) * rows.shape[1]) \
+                .reshape(len(values), -1)
+
+
 def shapley_values(tables: list[Leaves], rows: np.ndarray) -> np.ndarray:
     """Path-dependent Shapley values of every row and input.
 
     A leaf counts for a set of known inputs as the product of 1 or 0 for each known one (does the row lie in its interval?) and
     of the training share for each unknown one. The Shapley value of such a product is an integral over the chance ``t`` of
     an input to be known; the integrand is a polynomial in ``t``, for which a few Gauss-Legendre points give the exact integral.
+
+    Rows that lie in the same intervals of a leaf have the same values, so these are worked out once per pattern of intervals
+    unless a leaf has far more patterns than there are rows.
     """
-    result = np.zeros(rows.shape)
+    result, by_input = np.zeros(rows.shape), np.zeros(rows.shape[::-1])
+    columns = np.ascontiguousarray(rows.T)
     for leaves in tables:
-        n, inputs = leaves.feature.shape
-        points, weights = np.polynomial.legendre.leggauss((inputs + 1) // 2)
-        points, weights = (points + 1) / 2, weights / 2
-        unknown = leaves.share[:, :, None] * (1 - points)
-        for start in range(0, n, _LEAVES):
-            part = slice(start, start + _LEAVES)
-            feature = leaves.feature[part]
-            step = max(1, _CELLS // (feature.size * len(points)))
-            for at in range(0, len(rows), step):
-                values = rows[at:at + step, feature]
-                inside = (values > leaves.low[part]) & (values <= leaves.high[part])
-                factors = unknown[part] + inside[..., None] * points
-                others = (factors.prod(axis=2, keepdims=True) / factors) @ weights
-                gains = (inside - leaves.share[part]) * others * leaves.value[part][:, None]
-                cells = np.arange(len(values))[:, None] * rows.shape[1] + feature.ravel()
-                result[at:at + step] += np.bincount(cells.ravel(), gains.ravel(), len(values) * rows.shape[1]) \
-                    .reshape(len(values), -1)
-    return result
+        if 1 << leaves.feature.shape[1] <= _PATTERNS_PER_ROW * len(rows):
+            _add_by_pattern(by_input, leaves, columns)
+        else:
+            _add_by_row(result, leaves, rows)
+    return result + by_input.T
 
 
 def explain(df: DataFrame, trees: list[Tree], weights: list[float], features: list[str],

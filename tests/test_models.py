@@ -109,6 +109,36 @@ def test_tree_shap_matches_brute_force_shapley():
         assert abs(phi.sum() - full) < 1e-12
 
 
+def test_tree_shap_shares_work_between_rows_in_the_same_intervals():
+    from time import perf_counter
+
+    from riskflow.operators.treeshap import Tree, leaf_tables, shapley_values
+
+    def full(rng, depth, inputs):
+        inner, size = 2 ** depth - 1, 2 ** (depth + 1) - 1
+        at, cover = np.arange(size), np.ones(size)
+        cover[inner:] = rng.integers(2, 50, size - inner)
+        for node in reversed(range(inner)):
+            cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
+        left, right = (np.where(at < inner, 2 * at + side, -1) for side in (1, 2))
+        return Tree(left, right, rng.integers(0, inputs, size), rng.standard_normal(size), rng.random(size), cover)
+
+    def seconds(rows):
+        took = []
+        for _ in range(3):
+            start = perf_counter()
+            shapley_values(tables, rows)
+            took.append(perf_counter() - start)
+        return min(took)
+
+    rng = np.random.default_rng(9)
+    tables = leaf_tables([full(rng, 9, 30) for _ in range(3)], [1.0, 2.0, 1.0])
+    rows = rng.standard_normal((4000, 30))
+    few = rows[:16]
+    assert np.allclose(shapley_values(tables, rows)[:16], np.vstack([shapley_values(tables, row[None]) for row in few]), rtol=0, atol=1e-12)
+    assert seconds(rows) / len(rows) < seconds(few) / len(few) / 2
+
+
 def test_boosting_outlasts_a_plateau_shorter_than_its_patience():
     falling = [1.0, 0.9, 0.8]
     assert MD.best_round([*falling, *[0.85] * 49, 0.7, *[0.75] * 10]) == (53, False)
