@@ -39,6 +39,11 @@ def test_forest_recovers_planted_signal(spark):
     assert acc > 0.9
 
 
+def test_forest_rows_remember_the_node_they_have_reached(spark):
+    df = spark.createDataFrame([(i, i % 2, float(i % 7)) for i in range(40)], "stay_id long, label int, x double")
+    assert MD.fit_forest(df, ["x"], trees=2, depth=2).getCacheNodeIds()
+
+
 def test_smote_neighbours_are_exact_and_classes_balance(spark):
     from riskflow.operators import smote as SM
     rng = np.random.default_rng(3)
