@@ -164,6 +164,22 @@ def test_boosted_trees_end_at_their_best_round(spark):
     assert model.evaluateEachIteration(held_out) == pytest.approx(losses[:kept])
 
 
+def test_the_best_rounds_of_a_boosted_fit_are_kept_without_another_fit(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((300, 2))
+    y = (x[:, 0] + 0.8 * rng.standard_normal(300) > 0.5).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(300)], "stay_id long, label int, a double, b double")
+    fit, tried = MD.GBTClassifier.fit, []
+
+    def counted(self, data):
+        tried.append(self.getMaxIter())
+        return fit(self, data)
+
+    monkeypatch.setattr(MD.GBTClassifier, "fit", counted)
+    model, losses = MD.fit_boosted(df.where("stay_id < 200"), df.where("stay_id >= 200"), ["a", "b"], patience=4, maxDepth=2, stepSize=0.3)
+    assert model.getNumTrees < len(losses) and tried == sorted(set(tried)) and tried[-1] == len(losses)
+
+
 def test_random_search_is_seeded_and_marks_best(spark):
     from riskflow.operators.tuning import sample_settings, tune
     space = {"depth": ("int", 2, 6), "rate": ("log", 0.01, 0.3), "sub": ("uniform", 0.5, 1.0),
