@@ -44,6 +44,20 @@ def test_forest_rows_remember_the_node_they_have_reached(spark):
     assert MD.fit_forest(df, ["x"], trees=2, depth=2).getCacheNodeIds()
 
 
+def test_fits_get_no_more_partitions_than_cores(spark, monkeypatch):
+    cores, seen = spark.sparkContext.defaultParallelism, {}
+    for learner in (MD.LogisticRegression, MD.RandomForestClassifier, MD.GBTClassifier):
+        def fit(self, data, learner=learner, fit=learner.fit):
+            seen[learner.__name__] = data.count(), data.rdd.getNumPartitions()
+            return fit(self, data)
+        monkeypatch.setattr(learner, "fit", fit)
+    df = spark.createDataFrame([(i, i % 2, float(i % 7)) for i in range(400)], "stay_id long, label int, x double").repartition(4 * cores)
+    MD.fit_logistic(df, ["x"])
+    MD.fit_forest(df, ["x"], trees=2, depth=2)
+    MD.fit_boosted(df, df, ["x"], patience=2, maxDepth=2, maxIter=5)
+    assert len(seen) == 3 and all(rows == 400 and partitions <= cores for rows, partitions in seen.values())
+
+
 def test_smote_neighbours_are_exact_and_classes_balance(spark):
     from riskflow.operators import smote as SM
     rng = np.random.default_rng(3)
